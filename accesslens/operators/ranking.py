@@ -3,9 +3,9 @@
 ``top_k`` plans as ``TakeOrderedAndProject``: every task keeps its own best k rows and only
 those reach the final merge. ``top_k_per_group`` filters ``row_number() <= k``, which Spark
 turns into a partial ``WindowGroupLimit`` before the shuffle, so a hot group never ships more
-than k rows per map task. ``global_rank`` numbers any number of rows in a total order without
-a single-partition window: rows are range-partitioned, numbered inside each partition, and
-shifted by the sizes of the partitions before them (one small row per partition).
+than k rows per map task. ``global_rank`` numbers any number of rows in a total order: rows are
+numbered inside fixed-size chunks in parallel and shifted by the sizes of the chunks before
+them (one small row per chunk).
 """
 
 from __future__ import annotations
@@ -43,35 +43,38 @@ def top_k_per_group(
 
 
 def global_rank(
-    df: DataFrame, order: OrderSpec, rank_col: str = "rank", partitions: int | None = None
+    df: DataFrame,
+    group: Sequence[str],
+    within: str,
+    tie: Sequence[str] = (),
+    chunk: int = 1 << 20,
+    rank_col: str = "rank",
 ) -> DataFrame:
-    """Add a 1-based ``rank_col`` numbering all rows of ``df`` in ``order``.
+    """Add a 1-based ``rank_col`` numbering all rows of ``df`` in the order
+    ``(*group, within, *tie)``: group columns ascending with nulls last, then the integral
+    column ``within``, then ``tie`` (which must make the order total).
 
-    ``order`` must be a total order (end with a unique key) so the numbering is reproducible
-    when a task is retried. Work is spread over ``partitions`` range partitions (default: the
-    session's shuffle partitions).
+    Rows are cut into chunks of ``chunk`` consecutive ``within`` values per group. Each chunk
+    is numbered by its own ``row_number`` window, so the work spreads over tasks however large
+    one group is, and the chunks' sizes give their offsets: one small row per chunk. Every step
+    is a deterministic function of the data, so a retried task renumbers its rows the same way.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = _cols(order)
-    placed = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn("_part", F.spark_partition_id())
-        # monotonically_increasing_id = (partition << 33) + position inside the partition
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
-    )
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition: the prefix sum is over at most `n` rows.
+    group = list(group)
+    keyed = df.withColumn("_chunk", F.floor(F.col(within) / chunk))
+    keys = [*group, "_chunk"]
+    sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    order = [F.col(g).asc_nulls_last() for g in group] + [F.col("_chunk").asc()]
     offsets = sizes.select(
-        "_part",
+        *[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)],
         F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_rows").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    return (
-        placed.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
-        .drop("_part", "_pos", "_offset")
+    inside = Window.partitionBy(*keys).orderBy(F.col(within), *[F.col(t) for t in tie])
+    numbered = keyed.withColumn("_pos", F.row_number().over(inside))
+    cond = [numbered[k].eqNullSafe(offsets[f"_o{i}"]) for i, k in enumerate(keys)]
+    joined = numbered.join(offsets, cond)
+    return joined.withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast("bigint")).drop(
+        "_chunk", "_pos", "_offset", *[f"_o{i}" for i in range(len(keys))]
     )

@@ -200,7 +200,28 @@ BUSIEST_WINDOWS_SQL = _busiest_windows_sql(EVENTS_SQL, 3600)
 BUSIEST_FIVE_MINUTE_WINDOWS_SQL = _busiest_windows_sql(EVENTS_SQL, 300)
 BUSIEST_FAILED_LOGIN_WINDOWS_SQL = _busiest_windows_sql(f"SELECT * FROM ({EVENTS_SQL}) WHERE status = 401", 3600)
 SLIDING_REQUEST_COUNTS_SQL = _runs_sql(_window_counts_sql(EVENTS_SQL, 3600))
-SLIDING_REQUEST_COUNTS_PER_HOST_SQL = _runs_sql(_window_counts_sql(EVENTS_SQL, 3600, "host"), "host")
+# Per host, count(s) only changes where an event second enters (t - 3599) or leaves (t + 1) the
+# window, so counting at those points (and at the host's first second) gives every run.
+SLIDING_REQUEST_COUNTS_PER_HOST_SQL = f"""
+WITH per_sec AS (SELECT host, sec, count(*) AS n FROM ({EVENTS_SQL}) GROUP BY 1, 2),
+bounds AS (SELECT host, min(sec) AS lo, max(sec) AS hi FROM per_sec GROUP BY 1),
+points AS (
+  SELECT DISTINCT p.host, p.s FROM (
+    SELECT host, sec - 3599 AS s FROM per_sec UNION ALL SELECT host, sec + 1 FROM per_sec
+    UNION ALL SELECT host, lo FROM bounds) p
+  JOIN bounds b ON b.host = p.host AND p.s BETWEEN b.lo AND b.hi),
+counted AS (
+  SELECT pt.host, pt.s, coalesce(sum(ps.n), 0) AS requests,
+         coalesce(lead(pt.s) OVER (PARTITION BY pt.host ORDER BY pt.s), any_value(b.hi) + 1) AS next_s
+  FROM points pt JOIN bounds b ON b.host = pt.host
+  LEFT JOIN per_sec ps ON ps.host = pt.host AND ps.sec >= pt.s AND ps.sec < pt.s + 3600
+  GROUP BY pt.host, pt.s),
+lagged AS (SELECT *, lag(requests) OVER (PARTITION BY host ORDER BY s) AS prev FROM counted),
+flagged AS (
+  SELECT *, sum(CASE WHEN requests = prev THEN 0 ELSE 1 END) OVER (PARTITION BY host ORDER BY s) AS run FROM lagged)
+SELECT host, min(s) AS start_sec, max(next_s) AS end_sec, any_value(requests)::BIGINT AS requests
+FROM flagged WHERE requests > 0 GROUP BY host, run
+"""
 
 BUSIEST_WINDOW_PER_HOST_SQL = f"""
 WITH per_sec AS (SELECT host, sec, count(*) AS n FROM ({EVENTS_SQL}) GROUP BY 1, 2),
@@ -215,20 +236,22 @@ SELECT host, s AS start_sec, {_label('s')} AS label, requests::BIGINT AS request
 
 
 def _lockout_walk_sql(events_sql: str, failures: int = 3, within: int = 20, block: int = 300,
-                      attempt_filter: str = "TRUE") -> str:
+                      attempt_filter: str = "TRUE", ids: str = "line_id") -> str:
     """The lockout rule stepped one attempt at a time per host (a recursive CTE)."""
+    id_list = [c.strip() for c in ids.split(",")]
+    n_ids = ", ".join(f"n.{c}" for c in id_list)
     return f"""
 WITH RECURSIVE att AS (
-  SELECT host, sec, line_id, status = 401 AS failed,
-         row_number() OVER (PARTITION BY host ORDER BY sec, line_id) AS rn
+  SELECT host, sec, {ids}, status = 401 AS failed,
+         row_number() OVER (PARTITION BY host ORDER BY sec, {ids}) AS rn
   FROM ({events_sql}) WHERE status IN (401, 200) AND ({attempt_filter})
 ),
-walk(host, rn, sec, line_id, b, a, c, trig) AS (
-  SELECT host, rn, sec, line_id, NULL::BIGINT, CASE WHEN failed THEN sec END,
+walk(host, rn, sec, {ids}, b, a, c, trig) AS (
+  SELECT host, rn, sec, {ids}, NULL::BIGINT, CASE WHEN failed THEN sec END,
          CASE WHEN failed THEN 1 ELSE 0 END, failed AND {failures} <= 1
   FROM att WHERE rn = 1
   UNION ALL
-  SELECT n.host, n.rn, n.sec, n.line_id,
+  SELECT n.host, n.rn, n.sec, {n_ids},
     CASE WHEN w.b IS NOT NULL AND n.sec - w.b <= {block} THEN w.b
          WHEN n.failed AND NOT (w.c = 0 OR n.sec - w.a > {within}) AND w.c + 1 >= {failures} THEN n.sec
          ELSE NULL END,
@@ -244,7 +267,8 @@ walk(host, rn, sec, line_id, b, a, c, trig) AS (
         AND NOT (w.c = 0 OR n.sec - w.a > {within}) AND w.c + 1 >= {failures}
   FROM walk w JOIN att n ON n.host = w.host AND n.rn = w.rn + 1
 )
-SELECT host, line_id AS trigger_line_id, sec AS start_sec, sec + {block} AS end_sec FROM walk WHERE trig
+SELECT host, {", ".join(f"{c} AS trigger_{c}" for c in id_list)}, sec AS start_sec, sec + {block} AS end_sec
+FROM walk WHERE trig
 """
 
 
@@ -404,3 +428,50 @@ SELECT row_number() OVER (ORDER BY f.shipped_at NULLS LAST, a.file_name, a.line_
        a.line_id, a.file_name, a.line_no, a.value
 FROM access_log a LEFT JOIN (SELECT file_name, min(shipped_at) AS shipped_at FROM log_files GROUP BY 1) f USING (file_name)
 """
+
+BLOCKED_REQUESTS_ALL_SOURCES_SQL = f"""
+SELECT e.source, e.seq, e.host, e.sec, e.status, l.trigger_source AS lockout_source, l.trigger_seq AS lockout_seq
+FROM ({ALL_SOURCE_EVENTS_SQL}) e
+JOIN ({_lockout_walk_sql(ALL_SOURCE_EVENTS_SQL, ids="source, seq")}) l ON e.host = l.host
+ AND (e.sec > l.start_sec OR (e.sec = l.start_sec AND (e.source > l.trigger_source
+      OR (e.source = l.trigger_source AND e.seq > l.trigger_seq))))
+ AND e.sec <= l.end_sec
+"""
+
+
+def _sweep_row_sql(failures: int, within: int, block: int) -> str:
+    lockouts = _lockout_walk_sql(EVENTS_SQL, failures, within, block)
+    return f"""
+SELECT {failures}::INT AS failures, {within}::INT AS within_s, {block}::INT AS block_s,
+  (SELECT count(*) FROM ({lockouts})) AS lockouts,
+  (SELECT count(DISTINCT host) FROM ({lockouts})) AS hosts,
+  (SELECT count(*) FROM ({_blocked_sql(EVENTS_SQL, lockouts)})) AS blocked
+"""
+
+
+LOCKOUT_POLICY_SWEEP_SQL = " UNION ALL ".join(
+    _sweep_row_sql(f, w, b) for f in (3, 5) for w in (20, 60) for b in (300, 900)
+)
+
+INGEST_ACCESS_LOG_SQL = f"""
+SELECT line_id, file_name, line_no, host, ts_raw, ts, sec, request, method, resource, protocol, status, bytes
+FROM ({EVENTS_SQL})
+"""
+
+INGEST_EDGE_REQUESTS_SQL = EDGE_EVENTS_SQL
+
+WRITE_RANKED_REPORT_SQL = f"SELECT rank, host || ',' || requests::VARCHAR AS line FROM ({TOP_HOSTS_SQL})"
+
+WRITE_ACCESS_LOG_SQL = f"""
+SELECT row_number() OVER (ORDER BY line_id) AS rank, line FROM ({BLOCKED_REQUESTS_SQL})
+"""
+
+BLOCKED_LOG_JOB_SQL = WRITE_ACCESS_LOG_SQL
+
+RUN_REPORTS_SQL = f"""
+SELECT 'hosts' AS report, rank::BIGINT AS rank, host || ',' || requests::VARCHAR AS line FROM ({TOP_HOSTS_SQL})
+UNION ALL SELECT 'resources', rank::BIGINT, resource FROM ({TOP_RESOURCES_SQL})
+UNION ALL SELECT 'hours', rank::BIGINT, label || ',' || requests::VARCHAR FROM ({BUSIEST_WINDOWS_SQL})
+UNION ALL SELECT 'F3-like', rank::BIGINT, label || ',' || requests::VARCHAR FROM ({BUSIEST_CLOCK_HOURS_SQL})
+UNION ALL SELECT 'blocked', rank, line FROM ({WRITE_ACCESS_LOG_SQL})
+"""

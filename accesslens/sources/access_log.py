@@ -99,14 +99,5 @@ def read_ordered_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     shipped = files.groupBy("file_name").agg(F.min("shipped_at").alias("_shipped_at"))
     joined = lines.select("line_id", "file_name", "line_no", "value").join(shipped, "file_name", "left")
-    ranked = global_rank(
-        joined,
-        [
-            F.col("_shipped_at").asc_nulls_last(),
-            F.col("file_name").asc(),
-            F.col("line_no").asc(),
-            F.col("line_id").asc(),
-        ],
-        rank_col="seq",
-    )
+    ranked = global_rank(joined, ["_shipped_at", "file_name"], "line_no", ["line_id"], rank_col="seq")
     return ranked.select("seq", "line_id", "file_name", "line_no", "value")
