@@ -3,7 +3,7 @@
 from accesslens.functions.logline import (
     LINE_PATTERN,
     SPLIT_PREFIXES,
-    line_fields,
+    classify_lines,
     render_line,
     request_parts,
 )
@@ -23,7 +23,7 @@ __all__ = [
     "SPLIT_PREFIXES",
     "calendar_fields",
     "clean_utf8",
-    "line_fields",
+    "classify_lines",
     "ntz_of_seconds",
     "render_line",
     "request_parts",

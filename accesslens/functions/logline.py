@@ -8,7 +8,7 @@ spaces are accepted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.timefmt import wallclock_seconds
@@ -45,38 +45,64 @@ def request_parts(request: Column, prefixes: tuple[str, ...] = SPLIT_PREFIXES) -
     return out
 
 
-def line_fields(text: Column, prefixes: tuple[str, ...] = SPLIT_PREFIXES) -> dict[str, Column]:
-    """Typed fields of a cleaned log line plus ``valid``, true exactly for a well-formed event.
+def _once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Add ``fields`` computed exactly once per row.
+
+    The fields come out of a one-element ``inline`` generator. Filters on them stay above the
+    generator, so the optimizer cannot copy the expressions into a pushed-down predicate and
+    run each regular expression again there.
+    """
+    packed = F.inline(F.array(F.struct(*[v.alias(k) for k, v in fields.items()])))
+    return df.select("*", packed)
+
+
+def classify_lines(df: DataFrame, text_col: str = "text", prefixes: tuple[str, ...] = SPLIT_PREFIXES) -> DataFrame:
+    """Add the typed fields of cleaned log lines plus ``valid``, true exactly for a
+    well-formed event: ``host, ts_raw, request, status, bytes, sec, valid``.
 
     A line is valid when it matches ``LINE_PATTERN``, its time reads as a real wall-clock time,
     the status fits ``int``, the byte count fits ``bigint`` (``-`` is 0), and a request starting
-    with one of ``prefixes`` holds a space.
+    with one of ``prefixes`` holds a space. Each capture is computed once per line.
     """
-    host = F.regexp_extract(text, LINE_PATTERN, 1)
-    ts_raw = F.regexp_extract(text, LINE_PATTERN, 2)
-    request = F.regexp_extract(text, LINE_PATTERN, 3)
-    status_text = F.regexp_extract(text, LINE_PATTERN, 4)
-    bytes_text = F.regexp_extract(text, LINE_PATTERN, 5)
-    status = status_text.try_cast("int")
-    nbytes = F.when(bytes_text == "-", F.lit(0).cast("bigint")).otherwise(bytes_text.try_cast("bigint"))
-    sec = wallclock_seconds(ts_raw)
-    request_ok = ~_starts_with_any(request, prefixes) | request.contains(" ")
+    text = F.col(text_col)
+    # One regular-expression pass writes the five groups separated by NUL, then a split takes
+    # them apart. A line that itself holds a NUL is extracted group by group instead.
+    joined = F.split(F.regexp_replace(text, LINE_PATTERN, "$1\u0000$2\u0000$3\u0000$4\u0000$5"), "\u0000")
+    one_by_one = F.when(
+        text.rlike(LINE_PATTERN), F.array(*[F.regexp_extract(text, LINE_PATTERN, i) for i in range(1, 6)])
+    )
+    groups = F.when(F.instr(text, "\u0000") == 0, F.when(F.size(joined) == 5, joined)).otherwise(one_by_one)
+    parts = _once(df, {"_groups": groups})
+    g = F.col("_groups")
+    captured = parts.withColumns(
+        {
+            "host": F.coalesce(g[0], F.lit("")),
+            "ts_raw": F.coalesce(g[1], F.lit("")),
+            "request": F.coalesce(g[2], F.lit("")),
+            # Empty exactly when the line does not match: the status group needs a digit.
+            "_status_text": F.coalesce(g[3], F.lit("")),
+            "_bytes_text": F.coalesce(g[4], F.lit("")),
+        }
+    ).drop("_groups")
+    bytes_text = F.col("_bytes_text")
+    request = F.col("request")
+    typed = _once(
+        captured,
+        {
+            "status": F.col("_status_text").try_cast("int"),
+            "bytes": F.when(bytes_text == "-", F.lit(0).cast("bigint")).otherwise(bytes_text.try_cast("bigint")),
+            "sec": wallclock_seconds(F.col("ts_raw")),
+            "_request_ok": ~_starts_with_any(request, prefixes) | request.contains(" "),
+        },
+    )
     valid = (
-        F.coalesce(text.rlike(LINE_PATTERN), F.lit(False))
-        & sec.isNotNull()
-        & status.isNotNull()
-        & nbytes.isNotNull()
-        & request_ok
+        (F.col("_status_text") != "")
+        & F.col("sec").isNotNull()
+        & F.col("status").isNotNull()
+        & F.col("bytes").isNotNull()
+        & F.col("_request_ok")
     )
-    return {
-        "host": host,
-        "ts_raw": ts_raw,
-        "request": request,
-        "status": status,
-        "bytes": nbytes,
-        "sec": sec,
-        "valid": valid,
-    }
+    return typed.withColumn("valid", valid).drop("_status_text", "_bytes_text", "_request_ok")
 
 
 def render_line(host: Column, ts_raw: Column, request: Column, status: Column, nbytes: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.logline import SPLIT_PREFIXES, line_fields, render_line, request_parts
+from accesslens.functions.logline import SPLIT_PREFIXES, classify_lines, render_line, request_parts
 from accesslens.functions.text import clean_utf8
 from accesslens.functions.timefmt import calendar_fields, ntz_of_seconds, time_label, wallclock_seconds
 
@@ -31,8 +31,8 @@ EVENT_COLUMNS = (
 ON_ERROR = ("fail", "drop", "keep")
 
 
-def _text_column(lines: DataFrame):
-    return F.col("text") if "text" in lines.columns else clean_utf8(F.col("value"))
+def _with_text(lines: DataFrame) -> DataFrame:
+    return lines if "text" in lines.columns else lines.withColumn("text", clean_utf8(F.col("value")))
 
 
 def parse_access_log(
@@ -50,19 +50,8 @@ def parse_access_log(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
-    text = _text_column(lines)
-    f = line_fields(text, prefixes)
     carried = [c for c in lines.columns if c not in ("value", "text")]
-    parsed = lines.select(
-        *carried,
-        f["host"].alias("host"),
-        f["ts_raw"].alias("ts_raw"),
-        f["sec"].alias("sec"),
-        f["request"].alias("request"),
-        f["status"].alias("status"),
-        f["bytes"].alias("bytes"),
-        f["valid"].alias("valid"),
-    )
+    parsed = classify_lines(_with_text(lines), "text", prefixes)
     parts = request_parts(F.col("request"), prefixes)
     events = parsed.select(
         *carried,
@@ -93,8 +82,8 @@ def parse_access_log(
 
 def malformed_lines(lines: DataFrame, prefixes: tuple[str, ...] = SPLIT_PREFIXES) -> DataFrame:
     """The lines of ``lines`` that are not valid events, with all their columns unchanged."""
-    f = line_fields(_text_column(lines), prefixes)
-    return lines.where(~f["valid"]).drop("text")
+    classified = classify_lines(_with_text(lines), "text", prefixes)
+    return classified.where(~F.col("valid")).select(*[c for c in lines.columns if c != "text"])
 
 
 def split_request(df: DataFrame, request_col: str = "request", prefixes: tuple[str, ...] = SPLIT_PREFIXES) -> DataFrame:

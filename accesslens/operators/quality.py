@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.logline import line_fields
+from accesslens.functions.logline import classify_lines
 from accesslens.functions.text import clean_utf8
 from accesslens.functions.timefmt import seconds_of_ntz
 
@@ -150,9 +150,9 @@ def host_case_variants(events: DataFrame) -> DataFrame:
 
 def malformed_lines_per_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     """``(file_name, server, lines, malformed)`` for every file of the log."""
-    text = F.col("text") if "text" in lines.columns else clean_utf8(F.col("value"))
-    bad = ~line_fields(text)["valid"]
-    per_file = lines.groupBy("file_name").agg(
+    with_text = lines if "text" in lines.columns else lines.withColumn("text", clean_utf8(F.col("value")))
+    bad = ~F.col("valid")
+    per_file = classify_lines(with_text).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("malformed")
     )
     servers = files.groupBy("file_name").agg(F.first("server").alias("server"))

@@ -42,7 +42,7 @@ class LogTables:
 
     @property
     def lines(self) -> DataFrame:
-        return src.read_log_lines(self.spark, self.path("access_log"))
+        return src.spread(src.read_log_lines(self.spark, self.path("access_log")))
 
     @property
     def files(self) -> DataFrame:

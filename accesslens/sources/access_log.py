@@ -61,6 +61,16 @@ def read_log_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster runs tasks at once.
+
+    A large log already scans as many splits and is returned as it is; a table stored in a few
+    row groups would otherwise leave most cores idle while it is parsed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """The file manifest, checked against its schema."""
     df = spark.read.parquet(path)
