@@ -124,14 +124,15 @@ def requests_per_server_per_hour(events: DataFrame, files: DataFrame, width_s: i
 
 
 def resource_bandwidth_rate(
-    events: DataFrame, k: int = 10, methods: tuple[str, ...] = SPLIT_PREFIXES, min_active_s: int = HOUR
+    events: DataFrame, k: int = 10, methods: tuple[str, ...] = SPLIT_PREFIXES, min_active_s: int = 86400
 ) -> DataFrame:
     """Rank resources by bandwidth rate: mean reply size times access frequency.
 
     Frequency is requests per hour over the resource's own active period (first to last
-    request, at least ``min_active_s``), so a resource fetched heavily during a short burst
-    ranks above one with the same total spread over the whole log. Columns: ``rank, resource,
-    requests, total_bytes, mean_bytes, active_hours, requests_per_hour, bytes_per_hour``.
+    request, but at least ``min_active_s``, a day by default, so one large reply does not read
+    as a sustained rate). A resource fetched heavily during a short burst ranks above one with
+    the same total spread over the whole log. Columns: ``rank, resource, requests,
+    total_bytes, mean_bytes, active_hours, requests_per_hour, bytes_per_hour``.
     """
     per_resource = (
         filter_methods(events, methods)
