@@ -74,7 +74,13 @@ def login_attempts(
     """``(key, sec, *order, failed)``: the failures and the successes that can matter."""
     order = list(order)
     within = max(p.within_s for p in policies)
-    attempts = events.select(key, "sec", *order, _attempt_kind(policies).alias("failed")).where(F.col("failed").isNotNull())
+    # One hash exchange on (host, second) feeds every branch below, so the events are read
+    # once; a busy host spreads over many seconds and hence over many partitions.
+    attempts = (
+        events.select(key, "sec", *order, _attempt_kind(policies).alias("failed"))
+        .where(F.col("failed").isNotNull())
+        .repartition(key, "sec")
+    )
     failures = attempts.where(F.col("failed") == 1)
     fail_seconds = failures.select(key, "sec").distinct()
     # Seconds in which a success can still clear a live count: [t, t + within] after a failure.
