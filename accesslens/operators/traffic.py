@@ -152,3 +152,27 @@ def resource_bandwidth_rate(
     return ranked.select(
         "rank", "resource", "requests", "total_bytes", "mean_bytes", "active_hours", "requests_per_hour", "bytes_per_hour"
     )
+
+
+def status_mix_per_hour(events: DataFrame, width_s: int = HOUR) -> DataFrame:
+    """``(start_sec, status_class, requests)``: requests per clock hour and reply class
+    (``2xx``, ``3xx``, ``4xx``, ``5xx``; anything else as ``other``), to spot error bursts."""
+    status = F.col("status")
+    klass = (
+        F.when((status >= 200) & (status < 600), F.concat((status / 100).cast("int").cast("string"), F.lit("xx")))
+        .otherwise(F.lit("other"))
+    )
+    return events.groupBy(hour_start("sec", width_s), klass.alias("status_class")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def top_not_found_resources(events: DataFrame, k: int = 10, status: int = 404) -> DataFrame:
+    """``(rank, resource, requests)``: the resources most often answered 404, the broken links
+    and probes, over every method (an empty resource is a key like any other)."""
+    missing = events.where(F.col("status") == status).groupBy("resource").agg(F.count(F.lit(1)).alias("requests"))
+    return top_k(missing, k, [F.desc("requests"), F.asc("resource")]).select("rank", "resource", "requests")
+
+
+def top_hosts_by_bytes(events: DataFrame, k: int = 10) -> DataFrame:
+    """``(rank, host, total_bytes, requests)``: the hosts that were sent the most bytes."""
+    per_host = events.groupBy("host").agg(F.sum("bytes").cast("bigint").alias("total_bytes"), F.count(F.lit(1)).alias("requests"))
+    return top_k(per_host, k, [F.desc("total_bytes"), F.asc("host")]).select("rank", "host", "total_bytes", "requests")

@@ -475,3 +475,22 @@ UNION ALL SELECT 'hours', rank::BIGINT, label || ',' || requests::VARCHAR FROM (
 UNION ALL SELECT 'F3-like', rank::BIGINT, label || ',' || requests::VARCHAR FROM ({BUSIEST_CLOCK_HOURS_SQL})
 UNION ALL SELECT 'blocked', rank, line FROM ({WRITE_ACCESS_LOG_SQL})
 """
+
+STATUS_MIX_PER_HOUR_SQL = f"""
+SELECT sec - sec % 3600 AS start_sec,
+       CASE WHEN status >= 200 AND status < 600 THEN (status // 100)::VARCHAR || 'xx' ELSE 'other' END AS status_class,
+       count(*) AS requests
+FROM ({EVENTS_SQL}) GROUP BY 1, 2
+"""
+
+TOP_NOT_FOUND_RESOURCES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY requests DESC, resource))::INT AS rank, resource, requests
+FROM (SELECT resource, count(*) AS requests FROM ({EVENTS_SQL}) WHERE status = 404 GROUP BY resource)
+ORDER BY rank LIMIT 10
+"""
+
+TOP_HOSTS_BY_BYTES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY total_bytes DESC, host))::INT AS rank, host, total_bytes, requests
+FROM (SELECT host, sum(bytes)::BIGINT AS total_bytes, count(*) AS requests FROM ({EVENTS_SQL}) GROUP BY host)
+ORDER BY rank LIMIT 10
+"""

@@ -170,6 +170,18 @@ def resource_bandwidth_rate(spark, tables_dir):
     return trf.resource_bandwidth_rate(LogTables(spark, tables_dir).events())
 
 
+def status_mix_per_hour(spark, tables_dir):
+    return trf.status_mix_per_hour(LogTables(spark, tables_dir).events())
+
+
+def top_not_found_resources(spark, tables_dir):
+    return trf.top_not_found_resources(LogTables(spark, tables_dir).events())
+
+
+def top_hosts_by_bytes(spark, tables_dir):
+    return trf.top_hosts_by_bytes(LogTables(spark, tables_dir).events())
+
+
 def approx_top_hosts(spark, tables_dir):
     return sk.approx_top_hosts(LogTables(spark, tables_dir).events())
 
