@@ -12,16 +12,16 @@ from . import models
 F, S, N = 401, 200, 304
 
 CASES = {
-    "LF1": ([(0, F), (5, F), (10, F), (11, S)], [3]),
-    "LF2": ([(0, F), (10, F), (20, F), (21, S)], [3]),
-    "LF3": ([(0, F), (10, F), (21, F), (22, S)], []),
-    "LF4": ([(0, F), (15, F), (25, F), (30, F), (31, N)], []),
-    "LF5": ([(0, F), (1, F), (2, S), (3, F), (4, N)], []),
-    "LF6": ([(0, F), (1, N), (2, F), (3, N), (4, F), (5, N)], [5]),
-    "LF7": ([(6, F), (7, F), (8, F), (68, S), (308, N), (309, N)], [3, 4]),
-    "LF8": ([(0, F), (1, F), (2, F), (300, F), (301, F), (302, F), (303, F), (304, N)], [3, 4, 5]),
-    "LF9": ([(0, F), (1, F), (2, F), (303, F), (304, F), (305, F), (306, N)], [6]),
-    "LF10": ([(0, N), (0, F), (0, F), (0, F), (0, S)], [4]),
+    "third_failure_not_blocked": ([(0, F), (5, F), (10, F), (11, S)], [3]),
+    "twenty_seconds_inside": ([(0, F), (10, F), (20, F), (21, S)], [3]),
+    "twenty_one_seconds_outside": ([(0, F), (10, F), (21, F), (22, S)], []),
+    "anchored_not_sliding": ([(0, F), (15, F), (25, F), (30, F), (31, N)], []),
+    "success_resets": ([(0, F), (1, F), (2, S), (3, F), (4, N)], []),
+    "other_statuses_do_not_reset": ([(0, F), (1, N), (2, F), (3, N), (4, F), (5, N)], [5]),
+    "three_hundred_seconds_inside": ([(6, F), (7, F), (8, F), (68, S), (308, N), (309, N)], [3, 4]),
+    "blocked_failures_do_not_count": ([(0, F), (1, F), (2, F), (300, F), (301, F), (302, F), (303, F), (304, N)], [3, 4, 5]),
+    "first_event_after_block_counts": ([(0, F), (1, F), (2, F), (303, F), (304, F), (305, F), (306, N)], [6]),
+    "order_within_one_second": ([(0, N), (0, F), (0, F), (0, F), (0, S)], [4]),
 }
 
 
@@ -49,7 +49,7 @@ def test_cases_together_are_independent(spark):
 
 
 def test_trigger_is_not_blocked(spark):
-    rows = case_rows("LF1", "h")
+    rows = case_rows("third_failure_not_blocked", "h")
     found = login_lockouts(frame(spark, rows)).collect()
     assert [(r.trigger_line_id, r.start_sec, r.end_sec) for r in found] == [(2, 1010, 1310)]
 
