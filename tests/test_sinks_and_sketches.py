@@ -40,3 +40,16 @@ def test_heavy_hitters_error_bound(spark):
             assert k in est
     top = approx_top_hosts(df, 1, capacity=50).first()
     assert top.host == "hot"
+
+
+def test_text_log_source(spark, tmp_path):
+    from accesslens.operators.parse import parse_access_log
+    from accesslens.sources.access_log import read_text_log
+
+    # Made-up log lines, written as a plain text file.
+    lines = [f'h{i % 3} - - [01/Jul/1995:00:00:{i:02d} -0400] "GET /p{i} HTTP/1.0" 200 {i}' for i in range(50)]
+    path = tmp_path / "access.log"
+    path.write_text("\n".join(lines) + "\n")
+    events = parse_access_log(read_text_log(spark, str(path)), on_error="fail")
+    got = [r.resource for r in events.orderBy("line_id").collect()]
+    assert got == [f"/p{i}" for i in range(50)]
