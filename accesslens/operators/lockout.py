@@ -14,9 +14,9 @@ small and spread out:
    An equi-join on ``(host, second)`` keeps just those successes.
 2. Where two attempts of a host are more than ``max(within_s, block_s)`` apart, no state
    survives, so each host's attempts split into independent bursts (``lag`` over the host).
-3. Bursts are hash-partitioned, sorted, and folded by a streaming ``mapInPandas`` step with
-   constant state per burst: no group is ever collected, and a busy host's bursts spread over
-   tasks.
+3. Bursts are found over each host's distinct seconds, then hash-partitioned, sorted, and
+   folded by a streaming ``mapInPandas`` step with constant state per burst: no group is ever
+   collected, and a busy host's bursts spread over tasks.
 4. Blocked requests come from an equi-join on ``(host, time bucket)`` plus a range filter.
    Blocks of one host never overlap and a block touches two buckets of ``block_s`` seconds,
    so each event meets at most two candidate blocks: no all-pairs join per host.
@@ -28,7 +28,7 @@ shuffles and the fold.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -158,14 +158,18 @@ def lockouts_for_policies(
     policies = list(policies)
     quiet = max(max(p.within_s, p.block_s) for p in policies)
     attempts = login_attempts(events, policies, key, order).withColumnRenamed(key, "_key")
-    by_host = Window.partitionBy("_key").orderBy("sec", *order)
+    # Bursts are found over the distinct seconds of each host, so the ordered pass per host is
+    # bounded by the time span, not by how many attempts a host sends per second.
+    seconds = attempts.select("_key", "sec").distinct()
+    by_host = Window.partitionBy("_key").orderBy("sec")
     gap = F.col("sec") - F.lag("sec").over(by_host)
-    bursts = attempts.withColumn(
+    burst_of_second = seconds.withColumn(
         "_burst",
         F.sum(F.when(gap.isNull() | (gap > quiet), 1).otherwise(0)).over(
             by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
+    bursts = attempts.join(burst_of_second, ["_key", "sec"])
     sorted_bursts = bursts.repartition("_key", "_burst").sortWithinPartitions("_key", "_burst", "sec", *order)
     fields = {f.name: f for f in attempts.schema.fields}
     schema = _fold_schema(fields["_key"].dataType, [fields[c] for c in order])
@@ -174,10 +178,17 @@ def lockouts_for_policies(
 
 
 def login_lockouts(
-    events: DataFrame, policy: LockoutPolicy = DEFAULT_POLICY, key: str = "host", order: Sequence[str] = ("line_id",)
+    events: DataFrame,
+    policy: LockoutPolicy = DEFAULT_POLICY,
+    key: str = "host",
+    order: Sequence[str] = ("line_id",),
+    **overrides,
 ) -> DataFrame:
     """``(host, trigger_line_id, start_sec, end_sec)``: each lockout; the trigger is the failure
-    that reached the limit, and the block covers ``start_sec < t <= end_sec`` after it."""
+    that reached the limit, and the block covers ``start_sec < t <= end_sec`` after it.
+
+    ``overrides`` replace fields of ``policy`` (``failures=5, block_s=900`` ...)."""
+    policy = replace(policy, **overrides) if overrides else policy
     order = list(order)
     found = lockouts_for_policies(events, [policy], key, order)
     return found.select(key, *[f"trigger_{c}" for c in order], "start_sec", "end_sec")
@@ -226,9 +237,11 @@ def blocked_requests(
     key: str = "host",
     order: Sequence[str] = ("line_id",),
     lockouts: DataFrame | None = None,
+    **overrides,
 ) -> DataFrame:
     """The events a lockout blocks, every column kept, plus ``line`` as a normalised log line
-    when the events carry the raw fields."""
+    when the events carry the raw fields. ``overrides`` replace fields of ``policy``."""
+    policy = replace(policy, **overrides) if overrides else policy
     order = list(order)
     if lockouts is None:
         lockouts = login_lockouts(events, policy, key, order)
@@ -245,7 +258,3 @@ def policy_table(spark, policies: Sequence[LockoutPolicy]) -> DataFrame:
     """The policies as a small table indexed like ``lockouts_for_policies``'s ``policy``."""
     rows = [(i, p.failures, p.within_s, p.block_s) for i, p in enumerate(policies)]
     return spark.createDataFrame(rows, "policy int, failures int, within_s int, block_s int")
-
-
-def policy_dict(policy: LockoutPolicy) -> dict:
-    return asdict(policy)

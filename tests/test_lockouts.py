@@ -96,3 +96,11 @@ def test_login_resource_limits_attempts(spark):
     assert sorted(r.line_id for r in only_login.collect()) == [10]
     any_path = blocked_requests(df)
     assert sorted(r.line_id for r in any_path.collect()) == [3, 10]
+
+
+def test_policy_fields_as_keywords(spark):
+    rows = [("h", 1000 + t, t, 401) for t in (0, 30, 60, 90, 120)] + [("h", 1200, 99, 304)]
+    df = frame(spark, rows)
+    assert login_lockouts(df).count() == 0
+    assert [r.trigger_line_id for r in login_lockouts(df, within_s=60).collect()] == [60]
+    assert sorted(r.line_id for r in blocked_requests(df, within_s=60).collect()) == [90, 99, 120]
