@@ -11,12 +11,12 @@ small and spread out:
 
 1. Only failures and successes matter, and a success only when a failure of the same host
    lies in the ``within_s`` seconds before it (else the count it would clear is already moot).
-   An equi-join on ``(host, second)`` keeps just those successes.
+   A range-frame window per (host, hour bucket) keeps just those successes.
 2. Where two attempts of a host are more than ``max(within_s, block_s)`` apart, no state
    survives, so each host's attempts split into independent bursts (``lag`` over the host).
-3. Bursts are found over each host's distinct seconds, then hash-partitioned, sorted, and
-   folded by a streaming ``mapInPandas`` step with constant state per burst: no group is ever
-   collected, and a busy host's bursts spread over tasks.
+3. Bursts are hash-partitioned, sorted, and folded by a streaming ``mapInPandas`` step with
+   constant state per burst: no group is ever collected, and a busy host's bursts spread over
+   tasks. The whole path references the events once, so they are read once.
 4. Blocked requests come from an equi-join on ``(host, time bucket)`` plus a range filter.
    Blocks of one host never overlap and a block touches two buckets of ``block_s`` seconds,
    so each event meets at most two candidate blocks: no all-pairs join per host.
@@ -70,23 +70,27 @@ def login_attempts(
     policies: Sequence[LockoutPolicy] = (DEFAULT_POLICY,),
     key: str = "host",
     order: Sequence[str] = ("line_id",),
+    bucket_s: int = 3600,
 ) -> DataFrame:
-    """``(key, sec, *order, failed)``: the failures and the successes that can matter."""
+    """``(key, sec, *order, failed)``: the failures and the successes that can matter.
+
+    A success matters only if a failure of the same host lies in the ``within_s`` seconds up
+    to it. That test is a range-frame window per (host, time bucket); a failure within
+    ``within_s`` of its bucket's end is also placed in the next bucket, so every look-back
+    finds its failures inside one partition. The events are referenced once, and a busy host
+    spreads over its buckets.
+    """
     order = list(order)
     within = max(p.within_s for p in policies)
-    # One hash exchange on (host, second) feeds every branch below, so the events are read
-    # once; a busy host spreads over many seconds and hence over many partitions.
-    attempts = (
-        events.select(key, "sec", *order, _attempt_kind(policies).alias("failed"))
-        .where(F.col("failed").isNotNull())
-        .repartition(key, "sec")
-    )
-    failures = attempts.where(F.col("failed") == 1)
-    fail_seconds = failures.select(key, "sec").distinct()
-    # Seconds in which a success can still clear a live count: [t, t + within] after a failure.
-    live = fail_seconds.select(key, F.explode(F.sequence(F.col("sec"), F.col("sec") + within)).alias("sec")).distinct()
-    successes = attempts.where(F.col("failed") == 0).join(live, [key, "sec"], "left_semi")
-    return failures.unionByName(successes)
+    width = max(bucket_s, within)
+    base = events.select(key, "sec", *order, _attempt_kind(policies).alias("failed")).where(F.col("failed").isNotNull())
+    own = F.floor(F.col("sec") / width)
+    spills = (F.col("failed") == 1) & (F.col("sec") >= (own + 1) * width - within)
+    placed = base.withColumn("_lb", F.explode(F.when(spills, F.array(own, own + 1)).otherwise(F.array(own))))
+    look_back = Window.partitionBy(key, "_lb").orderBy("sec").rangeBetween(-within, 0)
+    marked = placed.withColumn("_live", F.max("failed").over(look_back))
+    kept = marked.where((F.col("_lb") == own) & ((F.col("failed") == 1) | (F.col("_live") == 1)))
+    return kept.drop("_lb", "_live")
 
 
 def _fold_schema(key_type: T.DataType, order_fields: list[T.StructField]) -> T.StructType:
@@ -158,18 +162,14 @@ def lockouts_for_policies(
     policies = list(policies)
     quiet = max(max(p.within_s, p.block_s) for p in policies)
     attempts = login_attempts(events, policies, key, order).withColumnRenamed(key, "_key")
-    # Bursts are found over the distinct seconds of each host, so the ordered pass per host is
-    # bounded by the time span, not by how many attempts a host sends per second.
-    seconds = attempts.select("_key", "sec").distinct()
-    by_host = Window.partitionBy("_key").orderBy("sec")
+    by_host = Window.partitionBy("_key").orderBy("sec", *order)
     gap = F.col("sec") - F.lag("sec").over(by_host)
-    burst_of_second = seconds.withColumn(
+    bursts = attempts.withColumn(
         "_burst",
         F.sum(F.when(gap.isNull() | (gap > quiet), 1).otherwise(0)).over(
             by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-    bursts = attempts.join(burst_of_second, ["_key", "sec"])
     sorted_bursts = bursts.repartition("_key", "_burst").sortWithinPartitions("_key", "_burst", "sec", *order)
     fields = {f.name: f for f in attempts.schema.fields}
     schema = _fold_schema(fields["_key"].dataType, [fields[c] for c in order])

@@ -55,7 +55,7 @@ def test_trigger_is_not_blocked(spark):
 
 
 attempts = st.lists(
-    st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 1500), st.sampled_from([401, 401, 401, 200, 304])),
+    st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 1200), st.sampled_from([401, 401, 401, 200, 304])),
     min_size=1,
     max_size=60,
 )
@@ -64,7 +64,8 @@ attempts = st.lists(
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=attempts)
 def test_matches_brute_force(spark, rows):
-    events = [(h, t, i, s) for i, (h, t, s) in enumerate(rows)]
+    # Times straddle an hour boundary, where failures also reach into the next bucket.
+    events = [(h, 3000 + t, i, s) for i, (h, t, s) in enumerate(rows)]
     df = frame(spark, events)
     want_lock, want_blocked = models.lockout_fold(events)
     got_lock = sorted(tuple(r) for r in login_lockouts(df).collect())
@@ -75,7 +76,7 @@ def test_matches_brute_force(spark, rows):
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=attempts)
 def test_policies_in_one_pass(spark, rows):
-    events = [(h, t, i, s) for i, (h, t, s) in enumerate(rows)]
+    events = [(h, 3000 + t, i, s) for i, (h, t, s) in enumerate(rows)]
     df = frame(spark, events)
     policies = [LockoutPolicy(3, 20, 300), LockoutPolicy(5, 60, 900), LockoutPolicy(2, 5, 30)]
     found = lockouts_for_policies(df, policies).collect()
