@@ -5,7 +5,7 @@ Delivery is at least once, so a ``request_id`` can arrive several times as ident
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,7 @@ def dedupe_edge_requests(edge: DataFrame) -> DataFrame:
     return edge.dropDuplicates(["request_id"])
 
 
-def _no_offset_time(ts) -> "F.Column":
+def _no_offset_time(ts: Column) -> Column:
     sec = seconds_of_ntz(ts)
     f = calendar_fields(sec)
     return F.format_string(
