@@ -37,3 +37,22 @@ def test_lockouts_fold_only_login_attempts(spark, small_dir):
     text = plan_text(tables.login_lockouts(spark, small_dir))
     assert "MapInPandas" in text or "PythonMapInArrow" in text
     assert "BatchEvalPython" not in text
+
+
+WRITING = {"run_reports", "blocked_log_job", "write_ranked_report", "write_access_log", "ingest_access_log", "ingest_edge_requests"}
+LAZY = sorted(
+    n
+    for n in dir(tables)
+    if not n.startswith("_")
+    and callable(getattr(tables, n))
+    and getattr(getattr(tables, n), "__module__", "") == tables.__name__
+    and n != "LogTables"
+    and n not in WRITING
+)
+
+
+def test_no_all_pairs_join_and_no_row_udf(spark, small_dir):
+    for name in LAZY:
+        text = plan_text(getattr(tables, name)(spark, small_dir))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert banned not in text, (name, banned)
