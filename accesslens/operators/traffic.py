@@ -176,3 +176,19 @@ def top_hosts_by_bytes(events: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, host, total_bytes, requests)``: the hosts that were sent the most bytes."""
     per_host = events.groupBy("host").agg(F.sum("bytes").cast("bigint").alias("total_bytes"), F.count(F.lit(1)).alias("requests"))
     return top_k(per_host, k, [F.desc("total_bytes"), F.asc("host")]).select("rank", "host", "total_bytes", "requests")
+
+
+def bytes_per_hour(events: DataFrame, width_s: int = HOUR, offset: str = "-0400") -> DataFrame:
+    """``(start_sec, label, requests, total_bytes)``: traffic and bandwidth per clock hour, every
+    method and status, for capacity planning."""
+    per_hour = events.groupBy(hour_start("sec", width_s)).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes")
+    )
+    return per_hour.select("start_sec", time_label(F.col("start_sec"), offset).alias("label"), "requests", "total_bytes")
+
+
+def unique_hosts_per_day(events: DataFrame) -> DataFrame:
+    """``(day, hosts, requests)``: distinct hosts (exact text) and requests per calendar day.
+    Hosts are first reduced to one row per (day, host), so the distinct count is a plain count."""
+    per_day_host = events.groupBy(day_of_seconds(F.col("sec")).alias("day"), "host").agg(F.count(F.lit(1)).alias("_n"))
+    return per_day_host.groupBy("day").agg(F.count(F.lit(1)).alias("hosts"), F.sum("_n").cast("bigint").alias("requests"))

@@ -494,3 +494,13 @@ SELECT (row_number() OVER (ORDER BY total_bytes DESC, host))::INT AS rank, host,
 FROM (SELECT host, sum(bytes)::BIGINT AS total_bytes, count(*) AS requests FROM ({EVENTS_SQL}) GROUP BY host)
 ORDER BY rank LIMIT 10
 """
+
+BYTES_PER_HOUR_SQL = f"""
+SELECT start_sec, {_label('start_sec')} AS label, requests, total_bytes
+FROM (SELECT sec - sec % 3600 AS start_sec, count(*) AS requests, sum(bytes)::BIGINT AS total_bytes
+      FROM ({EVENTS_SQL}) GROUP BY 1)
+"""
+
+UNIQUE_HOSTS_PER_DAY_SQL = f"""
+SELECT ts::DATE AS day, count(DISTINCT host) AS hosts, count(*) AS requests FROM ({EVENTS_SQL}) GROUP BY 1
+"""

@@ -182,6 +182,14 @@ def top_hosts_by_bytes(spark, tables_dir):
     return trf.top_hosts_by_bytes(LogTables(spark, tables_dir).events())
 
 
+def bytes_per_hour(spark, tables_dir):
+    return trf.bytes_per_hour(LogTables(spark, tables_dir).events())
+
+
+def unique_hosts_per_day(spark, tables_dir):
+    return trf.unique_hosts_per_day(LogTables(spark, tables_dir).events())
+
+
 def approx_top_hosts(spark, tables_dir):
     return sk.approx_top_hosts(LogTables(spark, tables_dir).events())
 
