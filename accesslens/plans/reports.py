@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +31,21 @@ def _join(base: str, name: str) -> str:
 
 
 def _write_reports(events: DataFrame, out_dir: str, reports, policy: LockoutPolicy, k: int) -> None:
-    if "hosts" in reports:
-        write_ranked_report(top_hosts(events, k), _join(out_dir, "hosts.txt"), ["host", "requests"])
-    if "resources" in reports:
-        write_ranked_report(top_resources(events, k), _join(out_dir, "resources.txt"), ["resource"])
-    if "hours" in reports:
-        write_ranked_report(busiest_windows(events, k=k), _join(out_dir, "hours.txt"), ["label", "requests"])
-    if "F3-like" in reports:
-        write_ranked_report(busiest_clock_hours(events, k), _join(out_dir, "F3-like.txt"), ["label", "requests"])
-    if "blocked" in reports:
-        write_access_log(blocked_requests(events, policy), _join(out_dir, "blocked.txt"))
+    """Write the chosen reports. They are independent Spark jobs over the same event table, so
+    they are submitted together and Spark runs their stages side by side."""
+    writers = {
+        "hosts": lambda: write_ranked_report(top_hosts(events, k), _join(out_dir, "hosts.txt"), ["host", "requests"]),
+        "resources": lambda: write_ranked_report(top_resources(events, k), _join(out_dir, "resources.txt"), ["resource"]),
+        "hours": lambda: write_ranked_report(busiest_windows(events, k=k), _join(out_dir, "hours.txt"), ["label", "requests"]),
+        "F3-like": lambda: write_ranked_report(
+            busiest_clock_hours(events, k), _join(out_dir, "F3-like.txt"), ["label", "requests"]
+        ),
+        "blocked": lambda: write_access_log(blocked_requests(events, policy), _join(out_dir, "blocked.txt")),
+    }
+    chosen = [writers[name] for name in ALL_REPORTS if name in reports]
+    with ThreadPoolExecutor(max_workers=len(chosen) or 1) as pool:
+        for done in [pool.submit(w) for w in chosen]:
+            done.result()
 
 
 def run_reports(
