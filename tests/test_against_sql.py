@@ -56,3 +56,33 @@ def test_report_equals_sql(spark, duck, small_dir, name):
     rel = duck.sql(getattr(table_sql, SQL_NAME.get(name, name.upper() + "_SQL")))
     assert list(df.columns) == list(rel.columns)
     assert _rows(df.collect()) == _rows(rel.fetchall())
+
+
+ODD_CORE = (
+    "parse_access_log",
+    "malformed_lines",
+    "top_hosts",
+    "busiest_windows",
+    "blocked_requests",
+    "dedupe_edge_requests",
+    "ingest_edge_requests",
+    "render_edge_requests",
+    "split_request",
+    "late_edge_rows",
+)
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_root):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("access_log", "log_files", "edge_requests"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/odd/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", ODD_CORE)
+def test_odd_tables_equal_sql(spark, odd_duck, data_root, name):
+    df = getattr(tables, name)(spark, f"{data_root}/odd")
+    rel = odd_duck.sql(getattr(table_sql, SQL_NAME.get(name, name.upper() + "_SQL")))
+    assert _rows(df.collect()) == _rows(rel.fetchall())
