@@ -1,0 +1,17 @@
+"""Cut a plan's lineage by writing its rows to the session's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from accesslens.session import scratch_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, written once as Parquet in a new shared folder and read from there.
+
+    Later jobs read the written rows, also after executors are lost, instead of running the plan again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
