@@ -23,10 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
+from accesslens.llm.membership import membership
 from accesslens.llm.store import stored
 from accesslens.llm.words import find_words, mix, shingles, sorted_sets, text_blocks
 
@@ -35,12 +37,17 @@ RETAINED = 64
 SHARED = 32
 #: A similar pair's estimate is this far below the threshold with odds of 1e-6.
 SLACK = 0.25
+#: Members that share this much of their union with a leader are compared by their differences from it.
+NEAR = 0.5
 BLOCK_MEMBERS = 2000
 _SETS = "set_id binary, n_shingles long, sketch array<long>"
 
 
-def shingle_sets(docs: DataFrame, text: str, width: int, whole: bool = False) -> DataFrame:
-    """``docs`` with its set's identity, size and sketch (``whole``: all its hashes)."""
+def shingle_sets(docs: DataFrame, text: str, width: int, wanted: Broadcast | None = None) -> DataFrame:
+    """``docs`` with each set's identity, size and sketch in place of the text.
+
+    Given the filter of ``wanted`` sets, only rows that it has, with all hashes as their sketch.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
@@ -49,15 +56,14 @@ def shingle_sets(docs: DataFrame, text: str, width: int, whole: bool = False) ->
             n = np.diff(first)
             ids = np.stack([_sums(mix(values + np.uint64(k)), first) for k in (1, 2)], axis=1)
             signed = values.view(np.int64)
-            if not whole:
+            rows = block.rows.drop_columns([text])
+            if wanted is None:
                 kept = np.arange(len(values)) - np.repeat(first[:-1], n) < RETAINED
                 signed, first = signed[kept], np.concatenate([[0], np.cumsum(np.minimum(n, RETAINED))])
             sketch = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(signed))
-            set_id = pa.array([x.tobytes() for x in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [*(c for c, f in zip(block.rows.columns, block.rows.schema) if f.name != text), set_id, pa.array(n, pa.int64()), sketch],
-                [*(f.name for f in block.rows.schema if f.name != text), "set_id", "n_shingles", "sketch"],
-            )
+            found = [pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(n, pa.int64()), sketch]
+            rows = pa.RecordBatch.from_arrays([*rows.columns, *found], [*rows.schema.names, "set_id", "n_shingles", "sketch"])
+            yield rows if wanted is None else rows.filter(pa.array(wanted.value.has(mix(ids[:, 0]))))
 
     rest = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text]
     return docs.mapInArrow(run, ", ".join([*rest, _SETS]))
@@ -119,59 +125,80 @@ def _groups(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataF
 def _links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between nodes; they connect all nodes that similar pairs connect."""
     lists = _inverted_lists(nodes, percent)
-    leaders = lists.groupBy("value").agg(F.max_by("node", F.struct("common", "node")).alias("leader"))
-    lists = lists.join(leaders, "value")
-    wanted = nodes.join(lists.select("node").distinct(), "node").select("doc_id", "set_id", "node")
-    sets = _full_sets(docs, wanted, width)
-    led = lists.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    led = _compared(led, nodes, sets, percent, 0)
-    led = stored(led, "led")
+    leaders = lists.groupBy("value").agg(F.max(F.struct("common", "node", "n")).alias("x"))
+    lists = lists.join(leaders.select("value", F.col("x.node").alias("leader"), F.col("x.n").alias("n_leader")), "value")
+    similar = 100 * F.least("n", "n_leader") >= percent * F.greatest("n", "n_leader")
+    led = lists.where("node != leader").where(similar).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    led = stored(_compared(docs, led, nodes, width, percent, NEAR - SLACK), "led")
     groups = stored(connected_components(led.where("linked")), "groups")
     near = _near_the_same_leader(led, groups, percent)
-    far = _across_components(lists, led, groups, percent)
-    far = _compared(far, nodes, sets, percent, SLACK)
+    far = _compared(docs, _across_components(lists, led, groups, percent), nodes, width, percent, percent / 100 - SLACK)
     return led.where("linked").select("a", "b").union(near).union(far.where("linked").select("a", "b"))
 
 
 def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
     """``value``, ``node``, its size ``n`` and how ``common`` its values are, for lists of two or more."""
-    values = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("sketch").alias("value"))
-    counts = values.groupBy("value").agg(F.count("*").alias("nodes"))
+    counts = nodes.select(F.explode("sketch").alias("value")).groupBy("value").agg(F.count("*").alias("nodes"))
+    counts = stored(counts.where("nodes > 1"), "value_counts")
+    known = nodes.sparkSession.sparkContext.broadcast(membership(counts.select("value")))
+
+    def shared_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = batch.column("sketch")
+            value = sketches.flatten()
+            row = np.repeat(np.arange(batch.num_rows), np.diff(sketches.offsets.to_numpy()))
+            found = np.flatnonzero(known.value.has(value.to_numpy().view(np.uint64)))
+            rows = batch.select(["node", "n"]).take(pa.array(row[found]))
+            yield pa.RecordBatch.from_arrays([*rows.columns, value.take(pa.array(found))], ["node", "n", "value"])
+
+    values = nodes.select("node", F.col("n_shingles").alias("n"), "sketch").mapInArrow(shared_values, "node long, n long, value long")
     ranked = values.join(counts, "value").groupBy("node", "n").agg(
-        F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("ranked"), F.avg("nodes").alias("common")
+        F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("ranked"), F.sum("nodes").alias("common")
     )
     small = F.col("n") * 100 <= RETAINED * percent
     needed = F.when(small, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).otherwise(RETAINED - SHARED + 1)
-    listed = ranked.select("node", "n", "common", F.explode(F.slice("ranked", 1, needed.cast("int"))).alias("x"))
-    return stored(listed.where("x.nodes > 1").select("x.value", "node", "n", "common"), "lists")
-
-
-def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``node`` and all ``hashes`` of its set, for the ``wanted`` nodes only."""
-    texts = docs.join(wanted.select("doc_id").distinct(), docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    sets = shingle_sets(texts.select("text"), "text", width, whole=True).join(wanted.select("set_id", "node"), "set_id")
-    return stored(sets.groupBy("node").agg(F.first("sketch").alias("hashes")), "sets")
+    # The rarest values are those of one node; they need no list, but count among the needed.
+    needed = needed - (F.least("n", F.lit(RETAINED)) - F.size("ranked"))
+    common = F.col("common") / F.least("n", F.lit(RETAINED))
+    listed = ranked.where(needed > 0).select("node", "n", common.alias("common"), F.explode(F.slice("ranked", 1, needed.cast("int"))).alias("x"))
+    return stored(listed.select("x.value", "node", "n", "common"), "lists")
 
 
-def _compared(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int, slack: float) -> DataFrame:
-    """``pairs`` that sizes and sketches allow, with ``linked`` by their full sets.
+def _compared(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int, least: float) -> DataFrame:
+    """Those ``pairs`` whose sketches share ``least`` of their union, with ``linked`` by their full sets.
 
     For pairs that share half of their union, ``apart`` has the elements of just one of both.
     """
-    side = lambda k, df: df.select(*(F.col(c).alias(c if c == "node" else f"{c}_{k}") for c in df.columns)).withColumnRenamed("node", k)
-    brief = nodes.select("node", F.col("n_shingles").alias("n"), *(["sketch"] if slack else []))
-    pairs = pairs.join(side("a", brief), "a").join(side("b", brief), "b")
-    pairs = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    if slack:
-        union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
-        shared = F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))
-        pairs = pairs.where(F.size(shared) >= (percent / 100 - slack) * F.size(union)).drop("sketch_a", "sketch_b")
+    side = lambda k, df: df.select(*(F.col(c).alias(k if c == "node" else f"{c}_{k}") for c in df.columns))
+    ends = lambda df: df.select(F.col("a").alias("node")).union(df.select("b")).distinct()
+    pairs = stored(pairs, "pairs")
+    brief = stored(nodes.join(ends(pairs), "node").select("node", F.col("n_shingles").alias("n"), "sketch", "set_id"), "compared")
+    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
+    shared = F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))
+    slim = brief.drop("set_id")
+    pairs = pairs.join(side("a", slim), "a").join(side("b", slim), "b").where(F.size(shared) >= least * F.size(union))
+    pairs = stored(pairs.select("a", "b", "n_a", "n_b"), "pairs")
+    wanted = stored(brief.join(ends(pairs), "node").select("node", "set_id", "n"), "wanted")
+    sets = _full_sets(docs, wanted, width)
     pairs = pairs.join(side("a", sets), "a").join(side("b", sets), "b")
     pairs = pairs.withColumn("common", F.size(F.array_intersect("hashes_a", "hashes_b")).cast("long"))
     union = F.col("n_a") + F.col("n_b") - F.col("common")
     apart = F.concat(F.array_except("hashes_a", "hashes_b"), F.array_except("hashes_b", "hashes_a"))
     linked = (100 * F.col("common") >= percent * union).alias("linked")
-    return pairs.select("a", "b", "n_a", "n_b", linked, F.when(2 * F.col("common") >= union, apart).alias("apart"))
+    return pairs.select("a", "b", "n_a", "n_b", linked, F.when(F.col("common") >= NEAR * union, apart).alias("apart"))
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``node`` and all ``hashes`` of its set, for the ``wanted`` nodes only."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = np.frombuffer(b"".join(batch.column("set_id").to_pylist()), np.uint64)[::2]
+            yield pa.RecordBatch.from_arrays([pa.array(mix(ids).view(np.int64))], ["key"])
+
+    known = docs.sparkSession.sparkContext.broadcast(membership(wanted.select("set_id").mapInArrow(keys, "key long")))
+    sets = shingle_sets(docs.select("text"), "text", width, known).dropDuplicates(["set_id"])
+    return stored(sets.join(wanted.select("set_id", "node"), "set_id").select("node", F.col("sketch").alias("hashes")), "sets")
 
 
 def _across_components(lists: DataFrame, led: DataFrame, groups: DataFrame, percent: int) -> DataFrame:

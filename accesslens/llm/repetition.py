@@ -78,6 +78,8 @@ def _covered(start: np.ndarray, length: np.ndarray | int, n: int) -> np.ndarray:
 
 def _repeated_lines(data: np.ndarray, offsets: np.ndarray, words: Words) -> np.ndarray:
     """For each text, how many lines with a word are equal to an earlier one."""
+    if len(data) == 0:
+        return np.zeros(len(offsets) - 1, np.int64)
     breaks = np.flatnonzero(data == 10)
     starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     starts = starts[starts < len(data)]

@@ -34,7 +34,7 @@ def _medians(keyed: DataFrame, fractions: dict[int, float], leaves: dict[int, in
     aims = {n: total * fractions[n] for n, total in totals.items()}
     cuts = dict.fromkeys(fractions, 0)
     ranges = {n: (0, 0) for n in totals}  # start of the range that holds the cut, bytes below it
-    for bits in range(WHOLE - STEP, -1, -STEP):
+    for bits in range(WHOLE - STEP, -1, -STEP) if ranges else ():
         inside = F.shiftright("key", bits + STEP) == _by_node({n: at >> (bits + STEP) for n, (at, _) in ranges.items()})
         parts = keyed.where(inside).groupBy("node", F.shiftright("key", bits).alias("part")).agg(F.sum("size").alias("bytes"))
         below = F.sum("bytes").over(Window.partitionBy("node").orderBy("part")) - F.col("bytes")
