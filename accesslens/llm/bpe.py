@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from accesslens.llm.words import text_blocks
 
 #: Words whose ids a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 400_000
 _SPLIT_BY_PYTHON_ONLY = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
 
