@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from accesslens.functions.timefmt import wallclock_seconds
 
 # Groups: host, time text, request, status, bytes.
-LINE_PATTERN = r'^(.*?) - - \[(.*?)\] "(.*)" ([+-]?\d+) (-|[+-]?\d+) *$'
+# The whole text must match: a carriage return or line break after the byte count makes a line malformed,
+# and within the request every character but a line break is allowed.
+LINE_PATTERN = r'^([^\n]*?) - - \[([^\n]*?)\] "([^\n]*)" ([+-]?\d+) (-|[+-]?\d+) *\z'
 
 # Requests starting with one of these (case-sensitive) are split into method, resource and
 # protocol; every other request gets three empty parts.

@@ -28,14 +28,16 @@ def offset_anomalies(events: DataFrame, expected: str = EXPECTED_OFFSET) -> Data
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """``(line_id, prev_line_id, file_name, line_no)`` for lines whose bytes equal those of the
-    line just before them in the same file. An equi-join on (file, position, bytes) keeps the
-    work spread however large one file is."""
-    cur = lines.select("line_id", "file_name", "line_no", "value")
+    line just before them in the same file. An equi-join on file, position and a 128-bit hash
+    of the bytes keeps the work spread however large one file is, and long lines unshuffled."""
+    hashed = F.struct(F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"), F.octet_length("value").alias("n"))
+    digest = F.when(F.col("value").isNotNull(), hashed)
+    cur = lines.select("line_id", "file_name", "line_no", digest.alias("value"))
     prev = lines.select(
         F.col("line_id").alias("prev_line_id"),
         F.col("file_name").alias("_pf"),
         (F.col("line_no") + 1).alias("_pn"),
-        F.col("value").alias("_pv"),
+        digest.alias("_pv"),
     )
     cond = (cur["file_name"] == prev["_pf"]) & (cur["line_no"] == prev["_pn"]) & (cur["value"] == prev["_pv"])
     return cur.join(prev, cond).select("line_id", "prev_line_id", "file_name", "line_no")

@@ -167,8 +167,10 @@ def status_mix_per_hour(events: DataFrame, width_s: int = HOUR) -> DataFrame:
 
 def top_not_found_resources(events: DataFrame, k: int = 10, status: int = 404) -> DataFrame:
     """``(rank, resource, requests)``: the resources most often answered 404, the broken links
-    and probes, over every method (an empty resource is a key like any other)."""
-    missing = events.where(F.col("status") == status).groupBy("resource").agg(F.count(F.lit(1)).alias("requests"))
+    and probes, over every method. The resource is the second part of the request text, so that
+    probes by ``HEAD`` and unknown methods count for what they asked for."""
+    asked = F.coalesce(F.get(F.split("request", " "), F.lit(1)), F.lit("")).alias("resource")
+    missing = events.where(F.col("status") == status).groupBy(asked).agg(F.count(F.lit(1)).alias("requests"))
     return top_k(missing, k, [F.desc("requests"), F.asc("resource")]).select("rank", "resource", "requests")
 
 

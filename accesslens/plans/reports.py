@@ -2,8 +2,8 @@
 
 Run from the command line::
 
-    python -m accesslens.plans.reports <access_log.parquet> <output folder>
-    python -m accesslens.plans.reports --blocked-only <access_log.parquet> <output folder>
+    python -m accesslens.plans.reports <access_log.parquet or access.log> <output folder>
+    python -m accesslens.plans.reports --blocked-only <access_log.parquet or access.log> <output folder>
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from accesslens.operators.parse import parse_access_log
 from accesslens.operators.traffic import busiest_clock_hours, top_hosts, top_resources
 from accesslens.operators.windows import busiest_windows
 from accesslens.plans.ingest import ingest_access_log
-from accesslens.sources.access_log import clean_encoding, read_log_lines, spread
+from accesslens.sources.access_log import clean_encoding, read_any_log
 from accesslens.sources.sinks import read_text_lines, write_access_log, write_ranked_report
 
 ALL_REPORTS = ("hosts", "resources", "hours", "F3-like", "blocked")
@@ -74,7 +74,7 @@ def run_reports(
 def blocked_log_job(spark: SparkSession, input_path: str, out_dir: str, policy: LockoutPolicy = DEFAULT_POLICY) -> None:
     """Write only ``blocked.txt``: the blocked requests as normalised log lines, in input
     order. Malformed lines are left out and do not stop the job."""
-    events = parse_access_log(clean_encoding(spread(read_log_lines(spark, input_path))), on_error="drop")
+    events = parse_access_log(clean_encoding(read_any_log(spark, input_path)), on_error="drop")
     write_access_log(blocked_requests(events, policy), _join(out_dir, "blocked.txt"))
 
 
@@ -92,7 +92,7 @@ def read_reports(spark: SparkSession, out_dir: str, reports=ALL_REPORTS) -> Data
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Write the access-log reports.")
-    parser.add_argument("input", help="access-log table (Parquet)")
+    parser.add_argument("input", help="access-log table (a path ending in .parquet) or plain text log")
     parser.add_argument("output", help="output folder")
     parser.add_argument("--blocked-only", action="store_true", help="write blocked.txt alone")
     args = parser.parse_args(argv)

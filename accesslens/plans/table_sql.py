@@ -485,7 +485,7 @@ FROM ({EVENTS_SQL}) GROUP BY 1, 2
 
 TOP_NOT_FOUND_RESOURCES_SQL = f"""
 SELECT (row_number() OVER (ORDER BY requests DESC, resource))::INT AS rank, resource, requests
-FROM (SELECT resource, count(*) AS requests FROM ({EVENTS_SQL}) WHERE status = 404 GROUP BY resource)
+FROM (SELECT split_part(request, ' ', 2) AS resource, count(*) AS requests FROM ({EVENTS_SQL}) WHERE status = 404 GROUP BY 1)
 ORDER BY rank LIMIT 10
 """
 

@@ -61,16 +61,6 @@ def read_log_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster runs tasks at once.
-
-    A large log already scans as many splits and is returned as it is; a table stored in a few
-    row groups would otherwise leave most cores idle while it is parsed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
-
-
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """The file manifest, checked against its schema."""
     df = spark.read.parquet(path)
@@ -79,18 +69,27 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Plain text log files as ``(line_id, file_name, value)`` with raw bytes.
+    """Plain text log files as a log table with raw bytes.
 
-    ``line_id`` is increasing with file and position (not dense); it orders lines exactly as
-    they are stored.
+    ``line_id`` numbers all lines from 1, by file path and then by position; ``line_no`` starts
+    anew in each file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.format("text").load(paths)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
+    raw = spark.read.format("text").load(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
         F.col("value").cast("binary").alias("value"),
     )
+    ranked = global_rank(raw, ["file_name", "_start"], "_at", rank_col="line_id")
+    first = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"))
+    line_no = (F.col("line_id") - F.col("_first") + 1).alias("line_no")
+    return ranked.join(first, "file_name").select("line_id", "file_name", line_no, "value")
+
+
+def read_any_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log table where ``path`` ends in ``.parquet``, else plain text files."""
+    return read_log_lines(spark, path) if path.rstrip("/").endswith(".parquet") else read_text_log(spark, path)
 
 
 def clean_encoding(lines: DataFrame) -> DataFrame:

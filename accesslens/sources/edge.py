@@ -38,8 +38,8 @@ def read_edge_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def dedupe_edge_requests(edge: DataFrame) -> DataFrame:
     """One row per ``request_id``; copies are identical, so any one of them stands for all.
-    The hash aggregate behind ``dropDuplicates`` combines copies map-side."""
-    return edge.dropDuplicates(["request_id"])
+    Copies are combined by a hash aggregate before the shuffle."""
+    return edge.distinct()
 
 
 def _no_offset_time(ts: Column) -> Column:
