@@ -7,7 +7,7 @@ log-frequency Bloom filter: a count is rounded to a power of ``BASE``, and the f
 bytes once for each power up to it, so that membership probes find the count again. Only the filter is
 broadcast; its size has a fixed limit.
 
-Words are counted exactly, and their counts never meet in one place: documents are dealt into blocks of
+Words are counted exactly, and their counts never meet in one place: documents lie in blocks of
 some MB, and each block gets the counts of just the words it holds.
 """
 
@@ -136,7 +136,7 @@ def _block_words(docs: DataFrame) -> DataFrame:
     """``block``, ``hash``, ``word`` and its count ``n`` in training texts, for all words of a block's texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", 8 << 20):
+        for block in text_blocks(batches, "text", BLOCK):
             words = find_words(block.data, block.offsets)
             which = block.rows.column("block").to_numpy()[words.text].astype(np.int64)
             keys = mix(words.hash + which.astype(_U) * _ODD)
@@ -149,15 +149,18 @@ def _block_words(docs: DataFrame) -> DataFrame:
     return docs.select("block", "train", "text").mapInArrow(run, "block long, hash long, word binary, n long")
 
 
+def _joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words in a row, and where each starts and ends."""
+    size = np.array([len(w) for w in words], np.int64)
+    return np.frombuffer(b"".join(words), np.uint8), np.cumsum(size) - size, np.cumsum(size)
+
+
 def _spelling_filter(words: DataFrame) -> tuple[CountFilter, float]:
     """The filter of all runs of bytes in the training words, each word as often as it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, n = batch.column("word").to_pylist(), batch.column("n").to_numpy()
-            end = np.cumsum([len(t) for t in texts])
-            start = end - [len(t) for t in texts]
-            spellings = Spellings.of(np.frombuffer(b"".join(texts), np.uint8), start, end)
+            spellings, n = Spellings.of(*_joined(batch.column("word").to_pylist())), batch.column("n").to_numpy()
             runs = list(spellings.runs())
             hashes, at = np.unique(np.concatenate([h for _, h in runs]), return_inverse=True)
             times = np.bincount(at, n[spellings.word[np.concatenate([a for a, _ in runs])]]).astype(np.int64)
@@ -194,10 +197,14 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     A null text is an end alone. With no training rows every token is unknown.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if(~F.col("held_out")).alias("texts")).first()
-    blocks = 1 + (size["bytes"] or 0) // BLOCK
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks))).withColumn("train", ~F.col("held_out"))
-    in_blocks = stored(_block_words(rows), "block_words")
+    size = rows.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count_if(~F.col("held_out")).alias("texts"), F.count("*").alias("rows")).first()
+    # Neighbouring rows share a block, so that most of its words are counted in one task. A row's place is
+    # known only while it is read, so it is written with the text.
+    each = max(1, BLOCK * size["rows"] // max(size["bytes"] or 0, 1))
+    at = F.monotonically_increasing_id()
+    block = F.shiftright(at, 33) * (1 << 33) + F.floor(at.bitwiseAND((1 << 33) - 1) / each)
+    rows = stored(rows.withColumn("block", block).withColumn("train", ~F.col("held_out")), "texts")
+    in_blocks = _block_words(rows)  # cheaper to find again than to keep
     trained = in_blocks.where("n > 0").groupBy("hash").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
     trained = stored(trained, "word_counts")
     totals = trained.agg(F.sum("n").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")).first()
@@ -206,20 +213,28 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     spelled = min(max((totals["once"] + 1) / (tokens + 2), 1e-6), 1.0)  # the share of tokens that are new words
     shared = docs.sparkSession.sparkContext.broadcast(_spelling_filter(trained))
 
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spellings = Spellings.of(*_joined(batch.column("word").to_pylist()))
+            scores = pa.array(spelling_scores(spellings, *shared.value).astype(np.float32))
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("n"), scores], ["hash", "n", "spelling"])
+
+    # A known word's spelling is scored once, not in each block.
+    trained = trained.select("hash", "n", "word").mapInArrow(spell, "hash long, n long, spelling float")
+
     def score(texts_of: pa.Table, counts_of: pa.Table) -> pa.Table:
-        counts, symbols = shared.value
-        known, times = counts_of["hash"].to_numpy().view(_U), counts_of["n"].to_numpy()
-        order = np.argsort(known)
-        known, times = np.append(known[order], _U(0)), np.append(times[order], 0)
-        found = [_score_block(b, known, times, counts, symbols) for b in text_blocks(texts_of.combine_chunks().to_batches(), "text", 8 << 20)]
+        known, order = counts_of["hash"].to_numpy().view(_U), np.argsort(counts_of["hash"].to_numpy().view(_U))
+        known, times, spelled_as = (np.append(x[order], x.dtype.type(0)) for x in (known, counts_of["n"].to_numpy(), counts_of["spelling"].to_numpy()))
+        found = [_score_block(b, known, times, spelled_as) for b in text_blocks(texts_of.combine_chunks().to_batches(), "text", 8 << 20)]
         return pa.Table.from_batches(found) if found else schema.empty_table()
 
-    def _score_block(block: Texts, known: np.ndarray, times: np.ndarray, counts: CountFilter, symbols: float) -> pa.RecordBatch:
+    def _score_block(block: Texts, known: np.ndarray, times: np.ndarray, spelled_as: np.ndarray) -> pa.RecordBatch:
         words, n = find_words(block.data, block.offsets), len(block.offsets) - 1
         hashes, first, at = np.unique(words.hash, return_index=True, return_inverse=True)
         place = np.searchsorted(known[:-1], hashes)
-        c = np.where(known[place] == hashes, times[place], 0)
-        spelling = spelling_scores(Spellings.of(block.data, words.start[first], words.end[first]), counts, symbols)
+        c, spelling = np.where(known[place] == hashes, times[place], 0), spelled_as[place].astype(float)
+        new = first[c == 0]
+        spelling[c == 0] = spelling_scores(Spellings.of(block.data, words.start[new], words.end[new]), *shared.value)
         chance = (1 - spelled) * c / max(tokens, 1) + np.maximum(spelled * 10.0**spelling, 1e-300)
         so_far = np.arange(len(at)) - words.first[words.text]
         recent = lambda length: RECENT * length / (length + WARM)
@@ -238,6 +253,6 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
 
     fields = [("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
     schema = pa.schema([("doc_id", pa.int64()), *fields])
-    counts = in_blocks.select("block", "hash").distinct().join(trained.select("hash", "n"), "hash").select("block", "hash", "n")
+    counts = in_blocks.select("block", "hash").join(trained, "hash").select("block", "hash", "n", "spelling")
     grouped = rows.select("block", F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text").groupBy("block").cogroup(counts.groupBy("block"))
     return grouped.applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
