@@ -6,29 +6,34 @@ the block the event is handled as unblocked. A failure re-anchors (``a = t, c =
 ``c = 0`` or ``t - a > within_s``, else increments ``c``; reaching ``failures`` starts a block
 at ``t`` and clears ``c``. A success clears ``c``. Other statuses change nothing.
 
-Each decision depends on the one before, so the rule is a fold. The plan keeps that fold
-small and spread out:
+Each decision depends on the one before, so the rule is a fold. No host's attempts ever meet in
+one task for it:
 
 1. Only failures and successes matter, and a success only when a failure of the same host
    lies in the ``within_s`` seconds before it (else the count it would clear is already moot).
-   A range-frame window per (host, hour bucket) keeps just those successes.
-2. Where two attempts of a host are more than ``max(within_s, block_s)`` apart, no state
-   survives, so each host's attempts split into independent bursts (``lag`` over the host).
-3. Bursts are hash-partitioned, sorted, and folded by a streaming ``mapInPandas`` step with
-   constant state per burst: no group is ever collected, and a busy host's bursts spread over
-   tasks. The whole path references the events once, so they are read once.
+   A range-frame window per (host, hour) keeps just those successes.
+2. The same tasks fold each hour of a host for every state that the host can enter it in: clear,
+   blocked for some seconds already, or with a count anchored in the last seconds. States that
+   lead to the same lockout share one transition, and those that lead back to clear need none.
+3. Per host, a second pass follows the transitions from hour to hour and returns the lockouts on
+   the way. It sees a bounded number of rows for an hour, however many attempts that had.
 4. Blocked requests come from an equi-join on ``(host, time bucket)`` plus a range filter.
    Blocks of one host never overlap and a block touches two buckets of ``block_s`` seconds,
-   so each event meets at most two candidate blocks: no all-pairs join per host.
+   so each event meets at most two candidate blocks: no all-pairs join per host. The lockouts are
+   written first, so Spark knows their size and shuffles the events only if it can't broadcast them.
 
 Several policies can run in one pass (``lockouts_for_policies``), sharing the scan, the
-shuffles and the fold.
+shuffle and the folds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -36,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accesslens.functions.logline import render_line
+from accesslens.session import stored
 
 
 @dataclass(frozen=True)
@@ -65,6 +71,10 @@ def _attempt_kind(policies: Sequence[LockoutPolicy]):
     return kind
 
 
+def _bucket_width(policies: Sequence[LockoutPolicy], bucket_s: int) -> int:
+    return max(bucket_s, *(p.within_s for p in policies))
+
+
 def login_attempts(
     events: DataFrame,
     policies: Sequence[LockoutPolicy] = (DEFAULT_POLICY,),
@@ -72,82 +82,137 @@ def login_attempts(
     order: Sequence[str] = ("line_id",),
     bucket_s: int = 3600,
 ) -> DataFrame:
-    """``(key, sec, *order, failed)``: the failures and the successes that can matter.
+    """``(key, bucket, sec, *order, failed)``: the failures and the successes that can matter.
 
     A success matters only if a failure of the same host lies in the ``within_s`` seconds up
     to it. That test is a range-frame window per (host, time bucket); a failure within
     ``within_s`` of its bucket's end is also placed in the next bucket, so every look-back
     finds its failures inside one partition. The events are referenced once, and a busy host
-    spreads over its buckets.
+    spreads over its buckets. Rows of the same host and ``bucket`` (``sec`` divided by the width)
+    are in the same partition.
     """
     order = list(order)
     within = max(p.within_s for p in policies)
-    width = max(bucket_s, within)
+    width = _bucket_width(policies, bucket_s)
     base = events.select(key, "sec", *order, _attempt_kind(policies).alias("failed")).where(F.col("failed").isNotNull())
     own = F.floor(F.col("sec") / width)
     spills = (F.col("failed") == 1) & (F.col("sec") >= (own + 1) * width - within)
-    placed = base.withColumn("_lb", F.explode(F.when(spills, F.array(own, own + 1)).otherwise(F.array(own))))
-    look_back = Window.partitionBy(key, "_lb").orderBy("sec").rangeBetween(-within, 0)
+    placed = base.withColumn("bucket", F.explode(F.when(spills, F.array(own, own + 1)).otherwise(F.array(own))))
+    look_back = Window.partitionBy(key, "bucket").orderBy("sec").rangeBetween(-within, 0)
     marked = placed.withColumn("_live", F.max("failed").over(look_back))
-    kept = marked.where((F.col("_lb") == own) & ((F.col("failed") == 1) | (F.col("_live") == 1)))
-    return kept.drop("_lb", "_live")
-
-
-def _fold_schema(key_type: T.DataType, order_fields: list[T.StructField]) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("policy", T.IntegerType()),
-            T.StructField("_key", key_type),
-            *[T.StructField(f"trigger_{f.name}", f.dataType) for f in order_fields],
-            T.StructField("start_sec", T.LongType()),
-            T.StructField("end_sec", T.LongType()),
-        ]
-    )
+    kept = marked.where((F.col("bucket") == own) & ((F.col("failed") == 1) | (F.col("_live") == 1)))
+    return kept.select(key, "bucket", "sec", *order, "failed")
+
+
+class State(NamedTuple):
+    """A host's state: ``count`` failures since the anchor ``sec``, or blocked since ``sec``."""
+
+    count: int
+    sec: int
+
+
+CLEAR, BLOCKED = State(0, 0), -1
 
 
-def _make_fold(policies: Sequence[LockoutPolicy], order: list[str]):
-    params = [(p.failures, p.within_s, p.block_s) for p in policies]
-    out_cols = ["policy", "_key", *[f"trigger_{c}" for c in order], "start_sec", "end_sec"]
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        state = []
-        for pdf in batches:
-            rows = []
-            keys = pdf["_key"].tolist()
-            bursts = pdf["_burst"].tolist()
-            secs = pdf["sec"].tolist()
-            failed = pdf["failed"].tolist()
-            ids = [pdf[c].tolist() for c in order]
-            for i in range(len(secs)):
-                group = (keys[i], bursts[i])
-                if group != current:
-                    current = group
-                    # per policy: [block start or None, anchor, count]
-                    state = [[None, 0, 0] for _ in params]
-                t = secs[i]
-                for j, (need, within, block) in enumerate(params):
-                    st = state[j]
-                    if st[0] is not None:
-                        if t - st[0] <= block:
-                            continue
-                        st[0] = None
-                    if failed[i]:
-                        if st[2] == 0 or t - st[1] > within:
-                            st[1] = t
-                            st[2] = 1
-                        else:
-                            st[2] += 1
-                        if st[2] >= need:
-                            st[0] = t
-                            st[2] = 0
-                            rows.append((j, keys[i], *[col[i] for col in ids], t, t + block))
-                    else:
-                        st[2] = 0
-            if rows:
-                yield pd.DataFrame(rows, columns=out_cols)
-
-    return fold
+class Transition(NamedTuple):
+    """From any state with this ``count`` and a second in ``low..high`` to ``after``, by the attempt ``trigger``."""
+
+    at: int
+    count: int
+    low: int
+    high: int
+    after: State
+    trigger: int
+
+
+def bucket_transitions(secs: Sequence[int], failed: Sequence[int], start: int, end: int, policy: LockoutPolicy) -> list[Transition]:
+    """What a host's attempts in ``start <= sec < end``, in order, do to every state it can enter with.
+
+    Without a transition a state stays as it is; by the next bucket's first attempt it has lapsed if an
+    attempt of this one came after its end. ``at`` orders the transitions that follow each other.
+    """
+    n, need, within, block = len(secs), policy.failures, policy.within_s, policy.block_s
+    # The state that the next change leads to, and the attempt behind it, when clear before attempt i.
+    following: list[tuple[State, int]] = [(CLEAR, 0)] * (n + 1)
+
+    def count_on(count: int, anchor: int, i: int) -> tuple[State, int]:
+        while count < need:
+            if i == n:
+                return (State(count, anchor) if end - anchor <= within else CLEAR), 0
+            if not failed[i] or secs[i] - anchor > within:
+                return following[i]
+            count, i = count + 1, i + 1
+        return State(BLOCKED, secs[i - 1]), i - 1
+
+    for i in range(n - 1, -1, -1):
+        following[i] = count_on(1, secs[i], i + 1) if failed[i] else following[i + 1]
+
+    found: list[Transition] = []
+
+    def add(at: int, count: int, low: int, high: int, change: tuple[State, int]) -> None:
+        if change[0] != CLEAR:
+            found.append(Transition(at, count, low, high, *change))
+
+    add(start - 1, *CLEAR, CLEAR.sec, following[0])
+    for count in range(1, need):
+        for anchor in range(secs[0] - within, start):
+            add(start - 1, count, anchor, anchor, count_on(count, anchor, 0))
+    low = secs[0] - block
+    while low < start and (i := bisect_right(secs, low + block)) < n:
+        high = min(secs[i] - block, start) - 1
+        add(start - 1, BLOCKED, low, high, following[i])
+        low = high + 1
+    ends = {t.after.sec for t in found if t.after.count == BLOCKED}
+    open_ = list(ends)
+    while open_:
+        sec = open_.pop()
+        if (i := bisect_right(secs, sec + block)) < n:
+            add(sec, BLOCKED, sec, sec, following[i])
+            after = following[i][0]
+            if after.count == BLOCKED and after.sec not in ends:
+                ends.add(after.sec)
+                open_.append(after.sec)
+    return found
+
+
+def _rows(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+    return (row for pdf in batches for row in pdf.itertuples(index=False, name=None))
+
+
+def _frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    return (pd.DataFrame(some, columns=columns) for some in batched(rows, 10_000))
+
+
+def _fold_buckets(policies: Sequence[LockoutPolicy], width: int, columns: list[str]):
+    """Rows ``_key, bucket, sec, failed, *order``, sorted, to the transitions of each bucket."""
+
+    def transitions(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+        for (key, bucket), attempts in groupby(_rows(batches), itemgetter(0, 1)):
+            _, _, secs, failed, *order = zip(*attempts)
+            if not any(failed):
+                continue
+            for j, policy in enumerate(policies):
+                for t in bucket_transitions(secs, failed, bucket * width, (bucket + 1) * width, policy):
+                    yield (j, key, bucket, secs[0], t.at, t.count, t.low, t.high, *t.after, *(column[t.trigger] for column in order))
+
+    return lambda batches: _frames(transitions(batches), columns)
+
+
+def _follow(policies: Sequence[LockoutPolicy], columns: list[str]):
+    """The sorted transitions of each host to the lockouts that happen, starting clear."""
+
+    def lockouts(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+        for (j, key), rows in groupby(_rows(batches), itemgetter(0, 1)):
+            state, within, block = CLEAR, policies[j].within_s, policies[j].block_s
+            for _, _, _, first_sec, _, count, low, high, after, sec, *trigger in rows:
+                if first_sec - state.sec > (block if state.count == BLOCKED else within):
+                    state = CLEAR
+                if state.count == count and low <= state.sec <= high:
+                    state = State(after, sec)
+                    if after == BLOCKED:
+                        yield (j, key, *trigger, sec, sec + block)
+
+    return lambda batches: _frames(lockouts(batches), columns)
 
 
 def lockouts_for_policies(
@@ -155,26 +220,24 @@ def lockouts_for_policies(
     policies: Sequence[LockoutPolicy],
     key: str = "host",
     order: Sequence[str] = ("line_id",),
+    bucket_s: int = 3600,
 ) -> DataFrame:
     """``(policy, key, trigger_<order>..., start_sec, end_sec)``: every lockout under each
     policy (``policy`` is its index in ``policies``)."""
-    order = list(order)
-    policies = list(policies)
-    quiet = max(max(p.within_s, p.block_s) for p in policies)
-    attempts = login_attempts(events, policies, key, order).withColumnRenamed(key, "_key")
-    by_host = Window.partitionBy("_key").orderBy("sec", *order)
-    gap = F.col("sec") - F.lag("sec").over(by_host)
-    bursts = attempts.withColumn(
-        "_burst",
-        F.sum(F.when(gap.isNull() | (gap > quiet), 1).otherwise(0)).over(
-            by_host.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    sorted_bursts = bursts.repartition("_key", "_burst").sortWithinPartitions("_key", "_burst", "sec", *order)
-    fields = {f.name: f for f in attempts.schema.fields}
-    schema = _fold_schema(fields["_key"].dataType, [fields[c] for c in order])
-    found = sorted_bursts.mapInPandas(_make_fold(policies, order), schema)
-    return found.withColumnRenamed("_key", key)
+    order, policies = list(order), list(policies)
+    attempts = login_attempts(events, policies, key, order, bucket_s)
+    types = {f.name: f.dataType for f in attempts.schema.fields}
+    schema = lambda *fields: T.StructType([T.StructField(name, kind) for name, kind in fields])
+    host = [("policy", T.IntegerType()), ("_key", types[key])]
+    triggers = [(f"trigger_{c}", types[c]) for c in order]
+    steps = [(c, T.LongType()) for c in ("bucket", "first_sec", "at", "count", "low", "high", "after", "after_sec")]
+    changes, found = schema(*host, *steps, *triggers), schema(*host, *triggers, ("start_sec", T.LongType()), ("end_sec", T.LongType()))
+
+    # The attempts of a host and bucket are in one partition already.
+    by_bucket = attempts.select(F.col(key).alias("_key"), "bucket", "sec", "failed", *order).sortWithinPartitions("_key", "bucket", "sec", *order)
+    moves = by_bucket.mapInPandas(_fold_buckets(policies, _bucket_width(policies, bucket_s), changes.names), changes)
+    by_host = moves.repartition("policy", "_key").sortWithinPartitions("policy", "_key", "bucket", "at")
+    return by_host.mapInPandas(_follow(policies, found.names), found).withColumnRenamed("_key", key)
 
 
 def login_lockouts(
@@ -210,7 +273,7 @@ def blocked_events(
     """
     order = list(order)
     trig = [f"trigger_{c}" for c in order]
-    blocks = lockouts.select(
+    blocks = stored(lockouts, "lockouts").select(
         F.col(key).alias("_bkey"),
         *trig,
         "start_sec",

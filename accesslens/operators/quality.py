@@ -86,9 +86,15 @@ def late_edge_rows(edge: DataFrame, watermark_s: int = 3600, chunk_s: int = 3600
         "logged_at",
         "received_at",
         F.unix_micros("received_at").alias("_rx"),
+        F.unix_seconds("received_at").alias("_second"),
         seconds_of_ntz(F.col("logged_at")).alias("_lsec"),
     )
-    marked = chunked_prior_max(rows, [], "_rx", "_lsec", chunk_s * 1_000_000, "_mark")
+    # Tasks hold the rows of single seconds; only the maximum of each second takes part in the ordered pass.
+    inside = Window.partitionBy("_second").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1)
+    seconds = rows.groupBy("_second").agg(F.max("_lsec").alias("_latest"))
+    before = chunked_prior_max(seconds, [], "_second", "_latest", chunk_s, "_earlier").select("_second", "_earlier")
+    marked = rows.withColumn("_inside", F.max("_lsec").over(inside)).join(before, "_second")
+    marked = marked.withColumn("_mark", F.greatest("_inside", "_earlier"))
     return marked.where(F.col("_lsec") < F.col("_mark") - watermark_s).select(
         "request_id", "logged_at", "received_at", (F.col("_mark") - F.col("_lsec")).alias("behind_s")
     )

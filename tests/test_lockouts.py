@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from accesslens.operators.lockout import LockoutPolicy, blocked_requests, lockouts_for_policies, login_lockouts
+from accesslens.operators.lockout import DEFAULT_POLICY, LockoutPolicy, blocked_requests, bucket_transitions, lockouts_for_policies, login_lockouts
 from accesslens.operators.security import lockout_policy_sweep
 
 from . import models
@@ -105,3 +105,41 @@ def test_policy_fields_as_keywords(spark):
     assert login_lockouts(df).count() == 0
     assert [r.trigger_line_id for r in login_lockouts(df, within_s=60).collect()] == [60]
     assert sorted(r.line_id for r in blocked_requests(df, within_s=60).collect()) == [90, 99, 120]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=attempts)
+def test_states_pass_through_many_buckets(spark, rows):
+    """Buckets of a minute or less, so that blocks last for several and counts cross their ends."""
+    events = [(h, 3000 + t, i, s) for i, (h, t, s) in enumerate(rows)]
+    policies = [LockoutPolicy(), LockoutPolicy(4, 60, 100), LockoutPolicy(1, 5, 30)]
+    found = lockouts_for_policies(frame(spark, events), policies, bucket_s=20).collect()
+    for i, p in enumerate(policies):
+        want, _ = models.lockout_fold(events, p.failures, p.within_s, p.block_s)
+        assert sorted((r.host, r.trigger_line_id, r.start_sec, r.end_sec) for r in found if r.policy == i) == sorted(want)
+
+
+def test_an_hour_has_few_transitions_however_many_attempts():
+    counts = []
+    for per_second in (1, 20):
+        secs = [7200 + i // per_second for i in range(3600 * per_second)]
+        counts.append(len(bucket_transitions(secs, [1] * len(secs), 7200, 10800, DEFAULT_POLICY)))
+    assert max(counts) < 3600 + 300 + 40
+    assert len(bucket_transitions([8000, 8001, 9000], [1, 1, 1], 7200, 10800, DEFAULT_POLICY)) == 0
+
+
+def test_events_stay_in_place_when_lockouts_are_few(spark, tmp_path):
+    rows = [("h", 1000 + t, t, 401) for t in range(5)] + [(f"other{i}", 1000 + i, 100 + i, 200) for i in range(50)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/events")
+    events = spark.read.parquet(f"{tmp_path}/events")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    few = blocked_requests(events)
+    assert "Exchange hashpartitioning" not in plan(few) and "BroadcastHashJoin" in plan(few)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        many = blocked_requests(events)
+        assert "SortMergeJoin" in plan(many)
+        assert sorted(r.line_id for r in many.collect()) == sorted(r.line_id for r in few.collect()) == [3, 4]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
