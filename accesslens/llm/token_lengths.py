@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.bpe import encode_texts
+from accesslens.llm.store import stored
 
 #: Lengths whose sums run in one task; the sums of whole ranges are added afterwards.
 RANGE = 4096
@@ -24,7 +25,8 @@ def token_lengths(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFr
     texts have length 0; an empty table gives no rows.
     """
     lengths = encode_texts(docs.select(text), tokenizer, text).select(F.size("ids").cast("long").alias("length"))
-    return length_sums(lengths.groupBy("length").agg(F.count("*").alias("documents")))
+    # The sums read the histogram twice; written first, it takes one encoding of the texts.
+    return length_sums(stored(lengths.groupBy("length").agg(F.count("*").alias("documents")), "lengths"))
 
 
 def length_sums(histogram: DataFrame) -> DataFrame:
