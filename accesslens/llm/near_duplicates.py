@@ -41,6 +41,8 @@ SLACK = 0.25
 NEAR = 0.5
 BLOCK_MEMBERS = 2000
 _SETS = "set_id binary, n_shingles long, sketch array<long>"
+#: Flipped in hashes stored as longs, which then sort like the hashes.
+_TOP_BIT = np.uint64(1 << 63)
 
 
 def shingle_sets(docs: DataFrame, text: str, width: int, wanted: Broadcast | None = None) -> DataFrame:
@@ -55,7 +57,7 @@ def shingle_sets(docs: DataFrame, text: str, width: int, wanted: Broadcast | Non
             values, first = sorted_sets(*shingles(words, width), len(block.offsets) - 1)
             n = np.diff(first)
             ids = np.stack([_sums(mix(values + np.uint64(k)), first) for k in (1, 2)], axis=1)
-            signed = values.view(np.int64)
+            signed = (values ^ _TOP_BIT).view(np.int64)
             rows = block.rows.drop_columns([text])
             if wanted is None:
                 kept = np.arange(len(values)) - np.repeat(first[:-1], n) < RETAINED

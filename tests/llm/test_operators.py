@@ -57,6 +57,21 @@ def test_near_duplicates_equal_brute_force(odd):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == expected
 
 
+def test_shortened_copies_without_a_near_leader_are_linked(spark):
+    """Short texts that each hold a part of both lead all lists in which a text meets its shortened copy."""
+    texts = []
+    for pair in range(100):
+        n = 100 + pair % 13 * 5
+        word = [f"w{pair}x{i}" for i in range(n)]
+        kept = word[: n * 4 // 5]
+        frame = [f"f{pair}x{i}" for i in range(34)]
+        texts += [(pair * 20, " ".join(word)), (pair * 20 + 1, " ".join(kept))]
+        parts = [kept[i : i + 30] for i in (*range(0, len(kept) - 30, 15), len(kept) - 30)]
+        texts += [(pair * 20 + 2 + k, " ".join(part + frame)) for k, part in enumerate(parts)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs(spark, texts), width=1).collect()}
+    assert [pair for pair in range(100) if found[pair * 20 + 1] != pair * 20] == []
+
+
 def test_one_row_of_each_group_stays(odd):
     kept = one_of_each_group(odd)
     assert kept.columns == odd.columns
