@@ -1,11 +1,14 @@
-"""Log probabilities of texts under a word model that spells words it doesn't know.
+"""Log probabilities of texts under a model of word triples that spells words it doesn't know.
 
-A text is its words in lower case and an end. A word has its share of all training tokens, mixed with
-the probability of its spelling (each byte given up to four before it) and with its share of the text so
-far, as texts keep to their language and subject. Spelling counts are held in a
-log-frequency Bloom filter: a count is rounded to a power of ``BASE``, and the filter holds the run of
-bytes once for each power up to it, so that membership probes find the count again. Only the filter is
-broadcast; its size has a fixed limit.
+A text is its words in lower case and an end. Each is judged by the two words before it: its share of what
+followed them in training, mixed with its share of what followed the last one, and that with its chance
+on its own. This is its share of all training tokens, mixed with the probability of its spelling (each byte
+given up to four before it) and with its share of the text so far, as texts keep to their language and subject.
+
+Counts of word pairs and triples and of spellings are held in a log-frequency Bloom filter: a count is
+rounded down to one of ``COUNTS``, and the filter holds the hash once for each of these up to it, so that
+membership probes find the count again. The filter is spread by hash over as many pieces as the texts need.
+Hashes are sent to their pieces, which fill themselves, answer, and are dropped: no task holds the whole filter.
 
 Words are counted exactly, and their counts never meet in one place: documents lie in blocks of
 some MB, and each block gets the counts of just the words it holds.
@@ -18,26 +21,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.session import stored
-from accesslens.llm.words import FOLDED, Texts, find_words, mix, text_blocks
+from accesslens.llm.words import FOLDED, Texts, Words, find_words, mix, text_blocks
 
 #: Text of a block of documents that is scored together.
 BLOCK = 12 << 20
+#: Words that are spelled together.
+WORDS = 50000
 ORDER = 5
-BASE = 2**0.25
-LEVELS = 160
-PROBES = 4
-#: The filter has pieces of 64 KB, at most 512 of them; 16 bits for each entry as long as that suffices.
-PIECE_BITS, MOST_PIECES, BITS_EACH = 1 << 19, 512, 16
-#: How many observations the next shorter context counts for.
+#: The counts that the filter tells apart, 0 and about four for each doubling.
+COUNTS = np.unique([0, *(int(np.ceil(2 ** (k / 4))) for k in range(240))]).astype(float)
+PROBES, BITS_EACH = 4, 16
+#: Text for each piece of the filter, and the least number of pieces.
+PIECE, LEAST_PIECES = 4 << 20, 64
+#: How many observations the next shorter context counts for, in spellings and in words.
 SMOOTHING = 2.0
+PAIRS, TRIPLES = 100.0, 30.0
 #: Weight of the text so far, which half applies after ``WARM`` words.
 RECENT, WARM = 0.3, 20
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
+_LEVELS = np.arange(len(COUNTS), dtype=_U) * _U(0xC2B2AE3D27D4EB4F)
 _START, _END = mix(np.array([1001, 1002], _U))
 
 
@@ -82,47 +90,109 @@ def earlier_counts(text: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 class CountFilter(NamedTuple):
-    """A Bloom filter of rounded counts; ``bits`` are packed, and a run's hash picks its piece."""
+    """A piece of the Bloom filter of rounded counts; its size follows from what it holds."""
 
     bits: np.ndarray
 
-    @staticmethod
-    def places(hashes: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
-        """The bits, within a piece, of runs at a level."""
-        value = mix(hashes + level.astype(_U) * _ODD)
+    @classmethod
+    def of(cls, hashes: np.ndarray, counts: np.ndarray) -> CountFilter:
+        """The filter of distinct hashes with counts of at least one."""
+        levels = np.searchsorted(COUNTS, counts, "right") - 1
+        made = cls(np.zeros(1 << int(levels.sum() * BITS_EACH).bit_length(), bool))
+        for level in range(1, levels.max(initial=0) + 1):
+            hashes, levels = hashes[levels >= level], levels[levels >= level]
+            for place in made._places(hashes, level):
+                made.bits[place] = True
+        return made
+
+    def _places(self, hashes: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        value = mix(hashes + _LEVELS[level])
+        step = value >> _U(32) | _U(1)
         for k in range(PROBES):
-            yield ((value >> _U(16 * k)) ^ (value >> _U((16 * k + 29) % 64) << _U(3))) & _U(PIECE_BITS - 1)
-
-    def has(self, hashes: np.ndarray, level: np.ndarray) -> np.ndarray:
-        base = (hashes >> _U(1)) % _U(len(self.bits) * 8 // PIECE_BITS) * _U(PIECE_BITS)
-        found = np.ones(len(hashes), bool)
-        for place in self.places(hashes, level):
-            at = base + place
-            found &= (self.bits[at >> _U(3)] >> (at & _U(7)).astype(np.uint8) & 1).astype(bool)
+            yield (value + step * _U(k)) & _U(len(self.bits) - 1)
+
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """For each hash, the place of its count in ``COUNTS``: the last level up to which it has all."""
+        found, at = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
+        for level in range(1, len(COUNTS)):
+            has = np.ones(len(at), bool)
+            for place in self._places(hashes[at], level):
+                has &= self.bits[place]
+            at = at[has]
+            if not len(at):
+                break
+            found[at] = level
         return found
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Rounded counts, by halving the range of levels that a run can have."""
-        low, high = np.zeros(len(hashes), np.int64), np.full(len(hashes), LEVELS)
-        while (open_ := np.flatnonzero(high - low > 1)).size:
-            middle = (low[open_] + high[open_]) // 2
-            found = self.has(hashes[open_], middle)
-            low[open_[found]], high[open_[~found]] = middle[found], middle[~found]
-        return np.where(low > 0, BASE ** (low - 1.0), 0.0)
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers byte by byte, lowest bytes first, without the high bytes that none needs."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : data[0]] = planes.T
+    return values.view("<u8").ravel()
+
+
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    """What is sent of hashes: 44 bits, by which they are sorted and dealt to pieces."""
+    return hashes >> _U(20)
+
+
+def _to_pieces(block: int, hashes: np.ndarray, times: np.ndarray, pieces: int) -> pa.RecordBatch:
+    """A row for each piece of the filter, with the block's distinct hashes there and their counts in training."""
+    keys, at = np.unique(_keys(hashes), return_inverse=True)
+    counts = np.bincount(at, times, len(keys)).astype(_U)
+    piece = ((keys >> _U(12)) * _U(pieces) >> _U(32)).astype(np.int64)
+    first = np.flatnonzero(np.diff(piece, prepend=-1))
+    parts = list(zip(first, [*first[1:], len(keys)]))
+    steps = [_packed(np.diff(keys[a:b], prepend=_U(0))) for a, b in parts]
+    columns = [pa.array(np.full(len(first), block)), pa.array(piece[first]), pa.array(steps, pa.binary()), pa.array([_packed(counts[a:b]) for a, b in parts], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["block", "piece", "steps", "counts"])
 
 
-def _levels(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(1 + np.floor(np.log(counts) / np.log(BASE) + 1e-9).astype(np.int64), LEVELS - 1)
+_SENT = "block long, piece long, steps binary, counts binary"
 
 
-def spelling_scores(spellings: Spellings, counts: CountFilter, symbols: float) -> np.ndarray:
-    """The log10 probability of each word's spelling; ``symbols`` is the number counted in training."""
+def _answers(sent: DataFrame) -> DataFrame:
+    """For each block and piece, the ``levels`` of the block's distinct hashes there, in order."""
+
+    def answer(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(x), dtype=_U) for x in table["steps"].to_pylist()]
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([_unpacked(x) for x in table["counts"].to_pylist()]), len(distinct))
+        levels = CountFilter.of(distinct[counts > 0], counts[counts > 0]).levels(distinct)
+        rows: dict[int, list[np.ndarray]] = {}
+        for block, own in zip(table["block"].to_pylist(), np.split(at, np.cumsum([len(k) for k in keys])[:-1])):
+            rows.setdefault(block, []).append(own)
+        # A block that several tasks read has several rows.
+        found = [levels[own[0] if len(own) == 1 else np.unique(np.concatenate(own))].tobytes() for own in rows.values()]
+        return pa.table({"block": pa.array(list(rows), pa.int64()), "piece": pa.array([table["piece"][0].as_py()] * len(rows), pa.int64()), "levels": pa.array(found, pa.binary())})
+
+    return sent.groupBy("piece").applyInArrow(answer, "block long, piece long, levels binary")
+
+
+def _counts(hashes: np.ndarray, pieces: list[int], levels: list[bytes]) -> np.ndarray:
+    """The rounded counts of all hashes of a block, from the answers of the pieces."""
+    _, at = np.unique(_keys(hashes), return_inverse=True)
+    return COUNTS[np.frombuffer(b"".join(x for _, x in sorted(zip(pieces, levels))), np.uint8)][at]
+
+
+def spelling_scores(spellings: Spellings, counts: np.ndarray, symbols: float) -> np.ndarray:
+    """The log10 probability of each word's spelling, from the counts of all its runs.
+
+    ``symbols`` is the number counted in training.
+    """
     chance = np.full(len(spellings.symbols), 1 / 257)
-    context = np.zeros(0)
-    for n, (at, hashes) in enumerate(spellings.runs(), 1):
-        unique, back = np.unique(hashes, return_inverse=True)
+    context, used = np.zeros(0), 0
+    for n, (at, _) in enumerate(spellings.runs(), 1):
         found = np.zeros(len(chance))
-        found[at] = counts.counts(unique)[back]
+        found[at] = counts[used : used + len(at)]
+        used += len(at)
         own = at[spellings.place[at] > 0]
         # Both counts are rounded down, which cancels on average; a symbol is never more frequent than its context.
         before = np.full(len(own), symbols) if n == 1 else np.maximum(context[own - 1], found[own])
@@ -132,6 +202,58 @@ def spelling_scores(spellings: Spellings, counts: CountFilter, symbols: float) -
     return np.bincount(spellings.word, np.log10(chance))
 
 
+class Tokens(NamedTuple):
+    """The words and ends of a block of texts in a row; ``first`` has the place of each text's first."""
+
+    text: np.ndarray
+    first: np.ndarray
+    is_word: np.ndarray
+    pairs: np.ndarray
+    triples: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> Tokens:
+        """``pairs`` and ``triples`` are hashes of each token with the one or two before it."""
+        n = len(words.counts)
+        text, first = np.repeat(np.arange(n), words.counts + 1), words.first[:-1] + np.arange(n)
+        is_word = np.zeros(len(text), bool)
+        is_word[np.arange(len(words.hash)) + words.text] = True
+        token = np.full(len(text), _END)
+        token[is_word] = words.hash
+        last = cls.before(token, first, _START)
+        pairs = mix(last * _ODD + token)
+        return cls(text, first, is_word, pairs, mix(cls.before(last, first, _START) * _ODD + pairs))
+
+    @staticmethod
+    def before(values: np.ndarray, first: np.ndarray, start: float) -> np.ndarray:
+        """The value of the token before each, with ``start`` before a text's first."""
+        moved = np.roll(values, 1)
+        moved[first] = start
+        return moved
+
+
+def _followers(rows: DataFrame, pieces: int) -> DataFrame:
+    """The pairs and triples of words of each block, for the pieces of the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text", BLOCK):
+            tokens = Tokens.of(find_words(block.data, block.offsets))
+            which = block.rows.column("block").to_numpy()[tokens.text]
+            train = block.rows.column("train").to_numpy(zero_copy_only=False)[tokens.text]
+            for b in np.unique(which):
+                own = which == b
+                yield _to_pieces(b, np.concatenate([tokens.pairs[own], tokens.triples[own]]), np.tile(train[own], 2), pieces)
+
+    return rows.select("block", "train", "text").mapInArrow(run, _SENT)
+
+
+def _placed(is_word: np.ndarray, of_words: np.ndarray, of_ends: float) -> np.ndarray:
+    """One value for each word and end of some texts, all ends alike."""
+    values = np.full(len(is_word), of_ends, float)
+    values[is_word] = of_words
+    return values
+
+
 def _block_words(docs: DataFrame) -> DataFrame:
     """``block``, ``hash``, ``word`` and its count ``n`` in training texts, for all words of a block's texts."""
 
@@ -155,38 +277,41 @@ def _joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(words), np.uint8), np.cumsum(size) - size, np.cumsum(size)
 
 
-def _spelling_filter(words: DataFrame) -> tuple[CountFilter, float]:
-    """The filter of all runs of bytes in the training words, each word as often as it occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spellings, n = Spellings.of(*_joined(batch.column("word").to_pylist())), batch.column("n").to_numpy()
-            runs = list(spellings.runs())
-            hashes, at = np.unique(np.concatenate([h for _, h in runs]), return_inverse=True)
-            times = np.bincount(at, n[spellings.word[np.concatenate([a for a, _ in runs])]]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["run", "n"])
-
-    runs = words.select("word", "n").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    runs = stored(runs, "runs")
-    levels = F.floor(F.log("n") / float(np.log(BASE))) + 1
-    entries = runs.agg(F.sum(levels)).first()[0] or 0
-    pieces = int(min(max(1, -(-entries * BITS_EACH // PIECE_BITS)), MOST_PIECES))
-
-    def fill(table: pa.Table) -> pa.Table:
-        hashes, bits = table["run"].to_numpy().view(_U), np.zeros(PIECE_BITS, bool)
-        levels = _levels(table["n"].to_numpy())
-        for level in range(1, LEVELS):
-            for place in CountFilter.places(hashes[levels >= level], np.array(level)):
-                bits[place] = True
-        return pa.table({"piece": pa.array([int((hashes[0] >> _U(1)) % _U(pieces))]), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
-
-    piece = F.shiftrightunsigned("run", 1) % pieces
-    filled = runs.withColumn("piece", piece).groupBy("piece").applyInArrow(fill, "piece long, bits binary").collect()
-    packed = np.zeros((pieces, PIECE_BITS // 8), np.uint8)
-    for r in filled:
-        packed[r.piece] = np.frombuffer(r.bits, np.uint8)
-    symbols = words.agg(F.sum((F.octet_length("word") + 1) * F.col("n"))).first()[0]
-    return CountFilter(packed.ravel()), float(symbols or 1)
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows of each block, which follow each other."""
+    block, parts = None, []
+    for batch in batches:
+        which = batch.column("block").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(which)) + 1).tolist(), len(which)]
+        for a, b in zip(edges, edges[1:]):
+            if b > a and which[a] != block and parts:
+                yield block, pa.Table.from_batches(parts)
+                parts = []
+            if b > a:
+                block = int(which[a])
+                parts.append(batch.slice(a, b - a))
+    if parts:
+        yield block, pa.Table.from_batches(parts)
+
+
+def _spelled(words: DataFrame, distinct: int) -> DataFrame:
+    """``hash``, ``n`` and the log10 probability of the ``spelling`` of each word, learned from all that have ``n``."""
+    symbols = float(words.agg(F.sum((F.octet_length("word") + 1) * F.col("n"))).first()[0] or 1)
+    pieces = max(distinct // WORDS, LEAST_PIECES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b, own in _by_block(batches):
+            spellings, n = Spellings.of(*_joined(own["word"].to_pylist())), own["n"].to_numpy()
+            at, hashes = (np.concatenate(x) for x in zip(*spellings.runs()))
+            yield _to_pieces(b, hashes, n[spellings.word[at]], pieces)
+
+    def spell(own: pa.Table, answers: pa.Table) -> pa.Table:
+        spellings = Spellings.of(*_joined(own["word"].to_pylist()))
+        counts = _counts(np.concatenate([h for _, h in spellings.runs()]), answers["piece"].to_pylist(), answers["levels"].to_pylist())
+        return pa.table({"hash": own["hash"], "n": own["n"], "spelling": pa.array(spelling_scores(spellings, counts, symbols).astype(np.float32))})
+
+    answers = _answers(words.select("block", "word", "n").mapInArrow(run, _SENT))
+    return words.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(spell, "hash long, n long, spelling float")
 
 
 def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,54 +330,60 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     block = F.shiftright(at, 33) * (1 << 33) + F.floor(at.bitwiseAND((1 << 33) - 1) / each)
     rows = stored(rows.withColumn("block", block).withColumn("train", ~F.col("held_out")), "texts")
     in_blocks = _block_words(rows)  # cheaper to find again than to keep
-    trained = in_blocks.where("n > 0").groupBy("hash").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
-    trained = stored(trained, "word_counts")
-    totals = trained.agg(F.sum("n").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")).first()
+    words = in_blocks.groupBy("hash").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
+    at = F.monotonically_increasing_id()
+    in_row = at.bitwiseAND((1 << 33) - 1)
+    words = stored(words.withColumn("block", at - in_row + F.floor(in_row / WORDS)), "word_counts")
+    totals = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("words"), F.count_if(F.col("n") == 1).alias("once"), F.count("*").alias("all")).first()
     texts = size["texts"]
     tokens, distinct = (totals["tokens"] or 0) + texts, totals["words"] + (texts > 0)
     spelled = min(max((totals["once"] + 1) / (tokens + 2), 1e-6), 1.0)  # the share of tokens that are new words
-    shared = docs.sparkSession.sparkContext.broadcast(_spelling_filter(trained))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spellings = Spellings.of(*_joined(batch.column("word").to_pylist()))
-            scores = pa.array(spelling_scores(spellings, *shared.value).astype(np.float32))
-            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("n"), scores], ["hash", "n", "spelling"])
-
-    # A known word's spelling is scored once, not in each block.
-    trained = trained.select("hash", "n", "word").mapInArrow(spell, "hash long, n long, spelling float")
 
-    def score(texts_of: pa.Table, counts_of: pa.Table) -> pa.Table:
+    def score(texts_of: pa.Table, facts: pa.Table) -> pa.Table:
+        answers = facts.filter(pc.is_valid(facts["levels"]))
+        counts_of = facts.filter(pc.is_null(facts["levels"]))
         known, order = counts_of["hash"].to_numpy().view(_U), np.argsort(counts_of["hash"].to_numpy().view(_U))
-        known, times, spelled_as = (np.append(x[order], x.dtype.type(0)) for x in (known, counts_of["n"].to_numpy(), counts_of["spelling"].to_numpy()))
-        found = [_score_block(b, known, times, spelled_as) for b in text_blocks(texts_of.combine_chunks().to_batches(), "text", 8 << 20)]
-        return pa.Table.from_batches(found) if found else schema.empty_table()
-
-    def _score_block(block: Texts, known: np.ndarray, times: np.ndarray, spelled_as: np.ndarray) -> pa.RecordBatch:
-        words, n = find_words(block.data, block.offsets), len(block.offsets) - 1
-        hashes, first, at = np.unique(words.hash, return_index=True, return_inverse=True)
-        place = np.searchsorted(known[:-1], hashes)
-        c, spelling = np.where(known[place] == hashes, times[place], 0), spelled_as[place].astype(float)
-        new = first[c == 0]
-        spelling[c == 0] = spelling_scores(Spellings.of(block.data, words.start[new], words.end[new]), *shared.value)
-        chance = (1 - spelled) * c / max(tokens, 1) + np.maximum(spelled * 10.0**spelling, 1e-300)
-        so_far = np.arange(len(at)) - words.first[words.text]
-        recent = lambda length: RECENT * length / (length + WARM)
-        chance = (1 - recent(so_far)) * chance[at] + recent(so_far) * earlier_counts(words.text, at) / np.maximum(so_far, 1)
-        base = np.log10((c + 1) / (tokens + distinct + 1))
-        end = np.log10(max((1 - spelled) * texts / max(tokens, 1), 1e-300)), np.log10((texts + 1) / (tokens + distinct + 1))
-        total = lambda values, more: np.bincount(words.text, values, n) + more
+        known, times, spelled_as = (x[order] for x in (known, counts_of["n"].to_numpy(), counts_of["spelling"].to_numpy()))
+        blocks = [(b, find_words(b.data, b.offsets)) for b in text_blocks(texts_of.combine_chunks().to_batches(), "text", 8 << 20)]
+        if not blocks:
+            return schema.empty_table()
+        runs = [Tokens.of(w) for _, w in blocks]
+        counts = _counts(np.concatenate([x for r in runs for x in (r.pairs, r.triples)]), answers["hash"].to_pylist(), answers["levels"].to_pylist())
+        parts = np.split(counts, np.cumsum([2 * len(r.text) for r in runs])[:-1])
+        return pa.Table.from_batches([_score_block(b, w, r, *np.split(c, 2), known, times, spelled_as) for (b, w), r, c in zip(blocks, runs, parts)])
+
+    def _score_block(
+        block: Texts, words: Words, run: Tokens, pairs: np.ndarray, triples: np.ndarray, known: np.ndarray, times: np.ndarray, spelled_as: np.ndarray
+    ) -> pa.RecordBatch:
+        n = len(block.offsets) - 1
+        hashes, at = np.unique(words.hash, return_inverse=True)
+        place = np.searchsorted(known, hashes)
+        c, spelling = times[place], spelled_as[place].astype(float)
+        alone = (1 - spelled) * c / max(tokens, 1) + np.maximum(spelled * 10.0**spelling, 1e-300)
+        each = lambda of_words, of_ends: _placed(run.is_word, of_words, of_ends)
+        so_far = np.arange(len(run.text)) - run.first[run.text]
+        recent = RECENT * so_far / (so_far + WARM)
+        chance = (1 - recent) * each(alone[at], max((1 - spelled) * texts / max(tokens, 1), 1e-300))
+        chance += recent * each(earlier_counts(words.text, at), 0) / np.maximum(so_far, 1)
+        for found, context, weight in ((pairs, each(c[at], texts), PAIRS), (triples, pairs, TRIPLES)):
+            context = np.maximum(Tokens.before(context, run.first, texts), found)
+            chance = (found + weight * chance) / (context + weight)
+        base = np.log10((each(c[at], texts) + 1) / (tokens + distinct + 1))
+        total = lambda values: np.bincount(run.text, values, n)
         return pa.RecordBatch.from_arrays(
             [
                 block.rows.column("doc_id"), block.rows.column("held_out"), pa.array(words.counts + 1, pa.int64()),
-                pa.array(total((c > 0)[at], texts > 0).astype(np.int64)), pa.array(np.full(n, tokens, np.int64)),
-                pa.array(total(base[at], end[1])), pa.array(total(np.log10(chance), end[0] + np.log10(1 - recent(words.counts)))),
+                pa.array(total(each(c[at], texts) > 0).astype(np.int64)), pa.array(np.full(n, tokens, np.int64)),
+                pa.array(total(base)), pa.array(total(np.log10(chance))),
             ],
             schema=schema,
         )
 
     fields = [("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
     schema = pa.schema([("doc_id", pa.int64()), *fields])
-    counts = in_blocks.select("block", "hash").join(trained, "hash").select("block", "hash", "n", "spelling")
-    grouped = rows.select("block", F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text").groupBy("block").cogroup(counts.groupBy("block"))
+    counts = in_blocks.select("block", "hash").join(_spelled(words, totals["all"]), "hash")
+    answers = _answers(_followers(rows, max((size["bytes"] or 0) // PIECE, LEAST_PIECES)))
+    facts = counts.select("block", "hash", "n", "spelling", F.lit(None).cast("binary").alias("levels"))
+    facts = facts.union(answers.select("block", F.col("piece").alias("hash"), F.lit(None), F.lit(None), "levels"))
+    grouped = rows.select("block", F.col("doc_id").cast("long").alias("doc_id"), "held_out", "text").groupBy("block").cogroup(facts.groupBy("block"))
     return grouped.applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -152,6 +152,15 @@ def test_language_model_counts_and_prefers_its_language(spark):
     assert found[1000].train_tokens == 200 * 21 and found[1000].score > found[1001].score + 20
 
 
+def test_language_model_judges_words_by_those_before_them(spark):
+    known = words(8, 40)
+    texts = [(i, " ".join(known)) for i in range(50)] + [(1000, " ".join(known)), (1001, " ".join(known[::-1]))]
+    turned = known[20:] + known[:20]
+    found = {r.doc_id: r for r in language_model.score_texts(docs(spark, texts + [(1002, " ".join(turned))]), F.col("doc_id") >= 1000).collect()}
+    assert found[1000].base_score == pytest.approx(found[1001].base_score)
+    assert found[1000].score > found[1002].score > found[1001].score + 20
+
+
 def labelled(spark, texts):
     return docs(spark, [(i, t) for i, (t, _) in enumerate(texts)]), spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, y int")
 
