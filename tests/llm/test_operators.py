@@ -161,6 +161,16 @@ def test_language_model_judges_words_by_those_before_them(spark):
     assert found[1000].score > found[1002].score > found[1001].score + 20
 
 
+def test_count_filter_grows_with_its_entries(spark):
+    """300,000 hashes with high counts are 46 million entries; other hashes must still be unknown."""
+    hashes, count = np.random.default_rng(0).integers(0, 1 << 64, 600_000, np.uint64), 1 << 40
+    row = language_model._to_pieces(0, hashes, np.repeat([count, 0], 300_000), 64)
+    sent = spark.createDataFrame(row.to_pandas(), language_model._SENT).repartition(8)
+    found = language_model._answers(sent).collect()
+    counts = language_model._counts(hashes, [r.piece for r in found], [bytes(r.levels) for r in found])
+    assert (counts[:300_000] >= count).all() and (counts[300_000:] > 0).mean() < 0.01
+
+
 def labelled(spark, texts):
     return docs(spark, [(i, t) for i, (t, _) in enumerate(texts)]), spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, y int")
 
