@@ -134,7 +134,7 @@ def _learned_insults(sample: DataFrame, certainty: float = 3.0) -> dict[int, flo
     # Copies of a document would make its rare words look like a pattern.
     copies = shingle_sets(sample.withColumn("copy", F.col("text")), "copy", 5)
     for k in (0, 1):
-        copies = copies.dropDuplicates(["label", "least"] if k else ["label", "set_id"]).withColumn("least", F.get("sketch", F.lit(k)))
+        copies = copies.dropDuplicates(["label", "least"] if k else ["label", "set_id"]).withColumn("least", F.coalesce(F.get("sketch", F.lit(k)), F.xxhash64("set_id")))
     sample = copies.dropDuplicates(["label", "least"]).select("text", "label")
     counts = sample.groupBy("label").count().collect()
     totals = {r.label: r["count"] for r in counts}

@@ -192,6 +192,15 @@ def test_toxicity_learns_word_beginnings(spark):
     assert np.mean([(r["score"] >= 0.3) == r.y for r in found]) > 0.97
 
 
+def test_toxicity_learns_from_short_messages(spark):
+    """"grobian" stands for an insult; all messages are made up and have fewer words than a shingle."""
+    make = lambda i: (" ".join(words(i, 3)) + (" grobian" if i % 4 == 0 else ""), int(i % 4 == 0))
+    table, labels = labelled(spark, [make(i) for i in range(300)])
+    grammar = toxicity.train(table, labels.where("doc_id < 200"), "y")
+    found = toxicity.score_texts(table, grammar).join(labels, "doc_id").where("doc_id >= 200").collect()
+    assert np.mean([(r["score"] >= 0.3) == r.y for r in found]) > 0.97
+
+
 def test_clause_scores_depend_on_negation_report_and_target():
     T = toxicity
     plain = T.clause_score([T.INSULT], [2.0])
