@@ -1,7 +1,8 @@
 """The operators of this package over a folder of tables, each a function of ``(spark, tables_dir)``.
 
 ``documents`` has ``doc_id, text, lang, source``; ``labels`` has ``doc_id, quality, toxic``; ``benchmark`` has
-``item_id, text``; ``pages`` has ``page_id, url, html``. The functions that learn from labels leave out a fixed
+``item_id, text``; ``pages`` has ``page_id, url, html``. Where rows must be altered first, to have something to
+repair or to detect, the function takes the DataFrame instead. The functions that learn from labels leave out a fixed
 part of the ids, marked ``held_out`` in their result, on which the scores can be judged.
 """
 
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import language_model, page_language, quality_classifier, toxicity
 from accesslens.llm.bpe import decode_ids, encode_texts
+from accesslens.llm.conversation_repair import conversation_digests, parse_conversations, repair_turns
 from accesslens.llm.decontaminate import is_contaminated, mark_contamination
+from accesslens.llm.manifest import fold_proof, merkle_manifest, proof_digest, record_digest
 from accesslens.llm.near_duplicates import near_duplicates
+from accesslens.llm.packing import cut_documents, pack_pieces
 from accesslens.llm.repetition import apply_quality_rules
 from accesslens.llm.sharding import shard_documents
 from accesslens.llm.token_lengths import token_lengths
+from accesslens.session import stored
 
 #: A score from which a label is predicted.
 LIKELY = 0.3
@@ -28,6 +33,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def byte_tokenizer() -> str:
+    """The path of the byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def word_tokenizer() -> str:
     """The path of the lower-casing word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -104,3 +114,30 @@ def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the rules on length and repetition, with the counts behind them."""
     judged = apply_quality_rules(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return judged.drop("text")
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """The faults of every conversation, its cheapest repair and a digest of the repaired turns."""
+    parsed = stored(parse_conversations(turns), "parsed-conversations")
+    digests = conversation_digests(repair_turns(turns, parsed)).withColumnRenamed("sha256", "repaired_sha256")
+    nothing_left = F.sha2(F.lit(""), 256)
+    return parsed.drop("repair").join(digests, "conv_id", "left").withColumn("repaired_sha256", F.coalesce("repaired_sha256", nothing_left))
+
+
+def document_digest(text: str | Column = "text") -> Column:
+    """The digest of a row of ``documents``, with ``text`` in place of its text."""
+    return record_digest("doc_id", "source", "lang", "n_chars", text)
+
+
+def verified_documents(docs: DataFrame, presented: Column) -> DataFrame:
+    """The Merkle manifest of ``docs``, and whether the row whose digest is ``presented`` is the one it lists."""
+    manifest = merkle_manifest(docs.withColumn("_presented", presented), document_digest(), keep=("_presented",))
+    folded = manifest.select("doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), fold_proof("_presented").alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as tokens, packed into sequences of 1,024."""
+    pieces = cut_documents(table(spark, tables_dir, "documents").select("doc_id", "text"), byte_tokenizer())
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
