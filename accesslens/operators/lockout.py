@@ -198,23 +198,44 @@ def _fold_buckets(policies: Sequence[LockoutPolicy], width: int, columns: list[s
     return lambda batches: _frames(transitions(batches), columns)
 
 
+def _changes(rows: Iterable[tuple], policy: LockoutPolicy) -> Iterator[tuple[State, list]]:
+    """Each state that a host enters, following its sorted transitions from clear, and the attempt behind it."""
+    state = CLEAR
+    for _, _, _, first_sec, _, count, low, high, after, sec, *trigger in rows:
+        if first_sec - state.sec > (policy.block_s if state.count == BLOCKED else policy.within_s):
+            state = CLEAR
+        if state.count == count and low <= state.sec <= high:
+            state = State(after, sec)
+            yield state, trigger
+
+
 def _follow(policies: Sequence[LockoutPolicy], columns: list[str]):
     """The sorted transitions of each host to the lockouts that happen, starting clear."""
 
     def lockouts(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
         for (j, key), rows in groupby(_rows(batches), itemgetter(0, 1)):
-            state, within, block = CLEAR, policies[j].within_s, policies[j].block_s
-            for _, _, _, first_sec, _, count, low, high, after, sec, *trigger in rows:
-                if first_sec - state.sec > (block if state.count == BLOCKED else within):
-                    state = CLEAR
-                if state.count == count and low <= state.sec <= high:
-                    state = State(after, sec)
-                    if after == BLOCKED:
-                        yield (j, key, *trigger, sec, sec + block)
+            for state, trigger in _changes(rows, policies[j]):
+                if state.count == BLOCKED:
+                    yield (j, key, *trigger, state.sec, state.sec + policies[j].block_s)
 
     return lambda batches: _frames(lockouts(batches), columns)
 
 
+def _follow_until(policy: LockoutPolicy, until: int, columns: list[str]):
+    """Like ``_follow``, with each host's state at the second ``until`` after its lockouts, unless it is clear."""
+
+    def found(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+        for (_, key), rows in groupby(_rows(batches), itemgetter(0, 1)):
+            state, trigger = CLEAR, []
+            for state, trigger in _changes(rows, policy):
+                if state.count == BLOCKED:
+                    yield (key, *trigger, state.sec, state.sec + policy.block_s, None)
+            if state != CLEAR and until - state.sec <= (policy.block_s if state.count == BLOCKED else policy.within_s):
+                yield (key, *trigger, state.sec, None, state.count)
+
+    return lambda batches: _frames(found(batches), columns)
+
+
 def lockouts_for_policies(
     events: DataFrame,
     policies: Sequence[LockoutPolicy],
@@ -225,19 +246,49 @@ def lockouts_for_policies(
     """``(policy, key, trigger_<order>..., start_sec, end_sec)``: every lockout under each
     policy (``policy`` is its index in ``policies``)."""
     order, policies = list(order), list(policies)
-    attempts = login_attempts(events, policies, key, order, bucket_s)
+    moves = _transitions(login_attempts(events, policies, key, order, bucket_s), policies, key, order, bucket_s)
+    triggers = [moves.schema[f"trigger_{c}"] for c in order]
+    found = T.StructType([*moves.schema.fields[:2], *triggers, T.StructField("start_sec", T.LongType()), T.StructField("end_sec", T.LongType())])
+    return _by_host(moves).mapInPandas(_follow(policies, found.names), found).withColumnRenamed("_key", key)
+
+
+def _transitions(attempts: DataFrame, policies: Sequence[LockoutPolicy], key: str, order: list[str], bucket_s: int) -> DataFrame:
+    """The transitions of every host and bucket, with the columns of the attempt behind each."""
     types = {f.name: f.dataType for f in attempts.schema.fields}
-    schema = lambda *fields: T.StructType([T.StructField(name, kind) for name, kind in fields])
-    host = [("policy", T.IntegerType()), ("_key", types[key])]
-    triggers = [(f"trigger_{c}", types[c]) for c in order]
     steps = [(c, T.LongType()) for c in ("bucket", "first_sec", "at", "count", "low", "high", "after", "after_sec")]
-    changes, found = schema(*host, *steps, *triggers), schema(*host, *triggers, ("start_sec", T.LongType()), ("end_sec", T.LongType()))
-
+    fields = [("policy", T.IntegerType()), ("_key", types[key]), *steps, *((f"trigger_{c}", types[c]) for c in order)]
+    changes = T.StructType([T.StructField(name, kind) for name, kind in fields])
     # The attempts of a host and bucket are in one partition already.
     by_bucket = attempts.select(F.col(key).alias("_key"), "bucket", "sec", "failed", *order).sortWithinPartitions("_key", "bucket", "sec", *order)
-    moves = by_bucket.mapInPandas(_fold_buckets(policies, _bucket_width(policies, bucket_s), changes.names), changes)
-    by_host = moves.repartition("policy", "_key").sortWithinPartitions("policy", "_key", "bucket", "at")
-    return by_host.mapInPandas(_follow(policies, found.names), found).withColumnRenamed("_key", key)
+    return by_bucket.mapInPandas(_fold_buckets(policies, _bucket_width(policies, bucket_s), changes.names), changes)
+
+
+def _by_host(moves: DataFrame) -> DataFrame:
+    return moves.repartition("policy", "_key").sortWithinPartitions("policy", "_key", "bucket", "at")
+
+
+def resume_lockouts(
+    events: DataFrame, states: DataFrame, start: int, until: int, policy: LockoutPolicy = DEFAULT_POLICY, bucket_s: int = 3600
+) -> DataFrame:
+    """Apply the rule to the seconds ``start <= sec < until`` alone, going on from the hosts' ``states`` at ``start``.
+
+    One row ``(host, trigger_line_id, start_sec, end_sec, count)`` for each lockout in these seconds or still open
+    at ``start``, with a null ``count``; and, with a null ``end_sec``, one for each host whose state at ``until``
+    matters later. The latter are the ``states`` of the next call. ``events`` must hold all events from
+    ``policy.within_s`` seconds before ``start``; both limits are multiples of ``bucket_s`` (or of ``within_s``
+    if that is longer).
+    """
+    width = _bucket_width([policy], bucket_s)
+    if start % width or until % width:
+        raise ValueError(f"the limits must be multiples of {width} seconds")
+    near = events.where((F.col("sec") >= start - policy.within_s) & (F.col("sec") < until))
+    moves = _transitions(login_attempts(near, [policy], bucket_s=bucket_s), [policy], "host", ["line_id"], bucket_s).where(F.col("bucket") >= start // width)
+    clear = {"count": CLEAR.count, "low": CLEAR.sec, "high": CLEAR.sec, "bucket": start // width - 1, "policy": 0}
+    since = {name: F.col("start_sec") for name in ("first_sec", "at", "after_sec")}
+    carried = states.withColumns(since | {"_key": F.col("host"), "after": F.col("count")}).withColumns({name: F.lit(value) for name, value in clear.items()})
+    moves = moves.unionByName(carried.select(*(F.col(f.name).cast(f.dataType) for f in moves.schema.fields)))
+    found = "host string, trigger_line_id bigint, start_sec bigint, end_sec bigint, count int"
+    return _by_host(moves).mapInPandas(_follow_until(policy, until, ["host", "trigger_line_id", "start_sec", "end_sec", "count"]), found)
 
 
 def login_lockouts(
