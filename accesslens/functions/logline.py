@@ -18,6 +18,9 @@ from accesslens.functions.timefmt import wallclock_seconds
 # and within the request every character but a line break is allowed.
 LINE_PATTERN = r'^([^\n]*?) - - \[([^\n]*?)\] "([^\n]*)" ([+-]?\d+) (-|[+-]?\d+) *\z'
 
+# What follows the host: it is the text before the first of these in every valid line.
+HOST_END = " - - ["
+
 # Requests starting with one of these (case-sensitive) are split into method, resource and
 # protocol; every other request gets three empty parts.
 SPLIT_PREFIXES = ("GET", "POST")

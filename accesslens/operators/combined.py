@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.operators.lockout import DEFAULT_POLICY, LockoutPolicy, blocked_events, login_lockouts
+from accesslens.session import stored
 
 SOURCE_EVENT_COLUMNS = (
     "source",
@@ -39,7 +40,7 @@ def blocked_requests_all_sources(events: DataFrame, policy: LockoutPolicy = DEFA
     """``(source, seq, host, sec, status, lockout_source, lockout_seq)``: the lockout rule over
     both sources together, each blocked event with the failure that started its block."""
     order = ["source", "seq"]
-    lockouts = login_lockouts(events, policy, "host", order)
+    lockouts = stored(login_lockouts(events, policy, "host", order), "lockouts")
     hit = blocked_events(events, lockouts, policy.block_s, "host", order)
     return hit.select(
         "source",

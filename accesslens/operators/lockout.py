@@ -308,6 +308,27 @@ def login_lockouts(
     return found.select(key, *[f"trigger_{c}" for c in order], "start_sec", "end_sec")
 
 
+def _near_blocks(events: DataFrame, lockouts: DataFrame, block_s: int, key: str, order: Sequence[str], extra: Sequence[str], how: str) -> DataFrame:
+    """``events`` joined with the lockout whose trigger or blocked time they are, by host and time bucket."""
+    trig = [f"trigger_{c}" for c in order]
+    blocks = lockouts.select(
+        F.col(key).alias("_bkey"),
+        *trig,
+        "start_sec",
+        "end_sec",
+        *extra,
+        F.explode(F.sequence(F.floor(F.col("start_sec") / block_s), F.floor(F.col("end_sec") / block_s))).alias("_bucket"),
+    )
+    ev = events.withColumn("_bucket", F.floor(F.col("sec") / block_s))
+    since_trigger = F.struct(F.col("sec"), *[F.col(c) for c in order]) >= F.struct(F.col("start_sec"), *[F.col(t) for t in trig])
+    cond = (ev[key] == blocks["_bkey"]) & (ev["_bucket"] == blocks["_bucket"]) & since_trigger & (F.col("sec") <= F.col("end_sec"))
+    return ev.join(blocks, cond, how).drop("_bkey", ev["_bucket"], blocks["_bucket"])
+
+
+def _is_trigger(order: Sequence[str]):
+    return F.struct(*[F.col(c) for c in order]) == F.struct(*[F.col(f"trigger_{c}") for c in order])
+
+
 def blocked_events(
     events: DataFrame,
     lockouts: DataFrame,
@@ -320,29 +341,17 @@ def blocked_events(
 
     ``lockouts`` holds ``key, trigger_<order>..., start_sec, end_sec`` and any ``extra``
     columns (such as ``policy``). An event is blocked when it comes after the trigger in
-    ``(sec, order)`` order and ``sec <= end_sec``.
+    ``(sec, order)`` order and ``sec <= end_sec``. Lockouts that were written first (``stored``) are
+    computed once, and Spark knows whether they are small enough to be sent to the events.
     """
-    order = list(order)
-    trig = [f"trigger_{c}" for c in order]
-    blocks = stored(lockouts, "lockouts").select(
-        F.col(key).alias("_bkey"),
-        *trig,
-        "start_sec",
-        "end_sec",
-        *extra,
-        F.explode(F.sequence(F.floor(F.col("start_sec") / block_s), F.floor(F.col("end_sec") / block_s))).alias("_bucket"),
-    )
-    ev = events.withColumn("_bucket", F.floor(F.col("sec") / block_s))
-    after_trigger = F.struct(F.col("sec"), *[F.col(c) for c in order]) > F.struct(
-        F.col("start_sec"), *[F.col(t) for t in trig]
-    )
-    cond = (
-        (ev[key] == blocks["_bkey"])
-        & (ev["_bucket"] == blocks["_bucket"])
-        & after_trigger
-        & (F.col("sec") <= F.col("end_sec"))
-    )
-    return ev.join(blocks, cond, "inner").drop("_bkey", "_bucket")
+    return _near_blocks(events, lockouts, block_s, key, order, extra, "inner").where(~_is_trigger(order))
+
+
+def unblocked_events(events: DataFrame, lockouts: DataFrame, block_s: int = DEFAULT_POLICY.block_s) -> DataFrame:
+    """The events that no lockout blocks, with a boolean ``trigger`` for those that start one."""
+    near = _near_blocks(events, lockouts, block_s, "host", ["line_id"], (), "left")
+    trigger = F.coalesce(_is_trigger(["line_id"]), F.lit(False))
+    return near.where(F.col("start_sec").isNull() | trigger).withColumn("trigger", trigger).drop("trigger_line_id", "start_sec", "end_sec")
 
 
 def blocked_requests(
@@ -358,7 +367,7 @@ def blocked_requests(
     policy = replace(policy, **overrides) if overrides else policy
     order = list(order)
     if lockouts is None:
-        lockouts = login_lockouts(events, policy, key, order)
+        lockouts = stored(login_lockouts(events, policy, key, order), "lockouts")
     hit = blocked_events(events, lockouts, policy.block_s, key, order)
     out = hit.drop(*[f"trigger_{c}" for c in order], "start_sec", "end_sec")
     if {"host", "ts_raw", "request", "status", "bytes"} <= set(out.columns):

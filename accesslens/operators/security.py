@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.logline import SPLIT_PREFIXES
-from accesslens.functions.timefmt import day_of_seconds
+from accesslens.functions.timefmt import day_of_seconds, time_label
 from accesslens.operators.lockout import (
+    DEFAULT_POLICY,
     LockoutPolicy,
     blocked_events,
     lockouts_for_policies,
     policy_table,
+    unblocked_events,
 )
 from accesslens.operators.parse import filter_methods
+from accesslens.operators.traffic import HOUR, total_of
 from accesslens.operators.windows import busiest_windows
+from accesslens.session import stored
 
 # The policy grid compared by ``lockout_policy_sweep``: failures x window x block length.
 SWEEP_FAILURES = (3, 5)
@@ -67,7 +71,7 @@ def blocked_bytes_per_resource(blocked: DataFrame, methods: tuple[str, ...] = SP
     return (
         filter_methods(blocked, methods)
         .groupBy("resource")
-        .agg(F.count(F.lit(1)).alias("blocked"), F.sum("bytes").cast("bigint").alias("total_bytes"))
+        .agg(F.count(F.lit(1)).alias("blocked"), total_of("bytes").alias("total_bytes"))
     )
 
 
@@ -87,6 +91,56 @@ def repeat_lockouts(lockouts: DataFrame) -> DataFrame:
     )
 
 
+def blocked_hosts_per_hour(lockouts: DataFrame, blocked: DataFrame) -> DataFrame:
+    """``(start_sec, label, hosts, blocked)`` per clock hour in which some host is locked out: those hosts, and the
+    blocked requests of the hour. A lockout counts in every hour that it reaches into."""
+    hours = F.sequence(F.floor(F.col("start_sec") / HOUR), F.floor(F.col("end_sec") / HOUR))
+    reached = lockouts.select("host", F.explode(hours).alias("_hour")).groupBy("_hour").agg(F.count_distinct("host").alias("hosts"))
+    hits = blocked.groupBy(F.floor(F.col("sec") / HOUR).alias("_hour")).agg(F.count("*").alias("_blocked"))
+    start = F.col("_hour") * HOUR
+    return reached.join(hits, "_hour", "left").select(
+        start.alias("start_sec"), time_label(start).alias("label"), "hosts", F.coalesce("_blocked", F.lit(0).cast("bigint")).alias("blocked")
+    )
+
+
+def slow_login_guessing(events: DataFrame, lockouts: DataFrame, policy: LockoutPolicy = DEFAULT_POLICY) -> DataFrame:
+    """``(host, first_line_id, last_line_id, start_sec, end_sec, failures)``: runs of ``policy.failures`` or more
+    failed logins without a success between them that triggered no lockout. Blocked attempts don't count.
+
+    Each hour of a host is cut into stretches that end with a success or a trigger. Only its first and last
+    stretch can go on in another hour; per host, these alone are put together, at most two rows for an hour.
+    """
+    status = F.col("status")
+    attempts = events.where(status.isin(policy.failure_status, policy.success_status)).select("host", "line_id", "sec", "status")
+    order, hour = F.struct("sec", "line_id"), ["host", "_hour"]
+    failed = status == policy.failure_status
+    rows = unblocked_events(attempts, lockouts, policy.block_s).withColumns({"_hour": F.floor(F.col("sec") / HOUR), "_ends": (~failed | F.col("trigger")).cast("int")})
+    earlier = Window.partitionBy(*hour).orderBy("sec", "line_id").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = rows.withColumn("_part", F.coalesce(F.sum("_ends").over(earlier), F.lit(0))).groupBy(*hour, "_part").agg(
+        F.count_if(failed).alias("failures"),
+        F.max("trigger").alias("trigger"),
+        F.max("_ends").alias("_ends"),
+        F.min(F.when(failed, order)).alias("first"),
+        F.max(F.when(failed, order)).alias("last"),
+    )
+    outer = (F.col("_part") == 0) | (F.col("_part") == F.max("_part").over(Window.partitionBy(*hour)))
+    stretches = stretches.withColumn("_outer", outer)
+    before = Window.partitionBy("host").orderBy("_hour", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    joined = stretches.where("_outer").withColumn("_run", F.coalesce(F.sum("_ends").over(before), F.lit(0)))
+    joined = joined.groupBy("host", "_run").agg(
+        F.sum("failures").alias("failures"), F.max("trigger").alias("trigger"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    runs = joined.drop("_run").unionByName(stretches.where("not _outer").select("host", "failures", "trigger", "first", "last"))
+    return runs.where((F.col("failures") >= policy.failures) & ~F.col("trigger")).select(
+        "host",
+        F.col("first.line_id").alias("first_line_id"),
+        F.col("last.line_id").alias("last_line_id"),
+        F.col("first.sec").alias("start_sec"),
+        F.col("last.sec").alias("end_sec"),
+        "failures",
+    )
+
+
 def sweep_policies() -> list[LockoutPolicy]:
     return [
         LockoutPolicy(failures=f, within_s=w, block_s=b)
@@ -103,7 +157,7 @@ def lockout_policy_sweep(events: DataFrame, policies: Sequence[LockoutPolicy] |
     policy come from one join on (host, bucket) with buckets as long as the longest block.
     """
     policies = list(policies or sweep_policies())
-    found = lockouts_for_policies(events, policies)
+    found = stored(lockouts_for_policies(events, policies), "lockouts")
     longest = max(p.block_s for p in policies)
     # Each lockout row carries its own end_sec, so one join serves every policy.
     hit = blocked_events(events, found, longest, "host", ["line_id"], extra=["policy"])

@@ -7,7 +7,7 @@ Rankings take the top k with ``TakeOrderedAndProject`` (see ``ranking``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.logline import SPLIT_PREFIXES
@@ -18,6 +18,13 @@ from accesslens.operators.ranking import top_k, top_k_per_group
 HOUR = 3600
 
 
+def total_of(column: str) -> Column:
+    """The exact sum of a bigint column; one that no bigint holds is given as the nearest that there is."""
+    limit = (1 << 63) - 1
+    total = F.sum(F.col(column).cast("decimal(19,0)"))
+    return F.greatest(F.least(total, F.lit(limit)), F.lit(-limit - 1)).cast("bigint")
+
+
 def requests_per_host(events: DataFrame) -> DataFrame:
     """``(host, requests)``: events per host, every method and status, host as exact text."""
     return events.groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
@@ -27,7 +34,7 @@ def bytes_per_resource(events: DataFrame, methods: tuple[str, ...] | None = SPLI
     """``(resource, total_bytes)``: exact byte totals per resource over events whose method is
     one of ``methods`` (all events if ``None``). Zero totals are kept."""
     kept = filter_methods(events, methods) if methods else events
-    return kept.groupBy("resource").agg(F.sum("bytes").cast("bigint").alias("total_bytes"))
+    return kept.groupBy("resource").agg(total_of("bytes").alias("total_bytes"))
 
 
 def hour_start(sec_col: str = "sec", width_s: int = HOUR):
@@ -78,7 +85,7 @@ def top_resources_per_day(events: DataFrame, k: int = 10, methods: tuple[str, ..
     daily = (
         filter_methods(events, methods)
         .groupBy(day_of_seconds(F.col("sec")).alias("day"), "resource")
-        .agg(F.sum("bytes").cast("bigint").alias("total_bytes"))
+        .agg(total_of("bytes").alias("total_bytes"))
     )
     ranked = top_k_per_group(daily, ["day"], k, [F.desc("total_bytes"), F.asc("resource")])
     return ranked.select("day", "rank", "resource", "total_bytes")
@@ -101,7 +108,7 @@ def top_resources_by_requests(events: DataFrame, k: int = 10, methods: tuple[str
     per_resource = (
         filter_methods(events, methods)
         .groupBy("resource")
-        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
+        .agg(F.count(F.lit(1)).alias("requests"), total_of("bytes").alias("total_bytes"))
     )
     ranked = top_k(per_resource, k, [F.desc("requests"), F.asc("resource")])
     return ranked.select("rank", "resource", "requests", "total_bytes")
@@ -139,7 +146,7 @@ def resource_bandwidth_rate(
         .groupBy("resource")
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.sum("bytes").cast("bigint").alias("total_bytes"),
+            total_of("bytes").alias("total_bytes"),
             F.min("sec").alias("_first"),
             F.max("sec").alias("_last"),
         )
@@ -176,7 +183,7 @@ def top_not_found_resources(events: DataFrame, k: int = 10, status: int = 404) -
 
 def top_hosts_by_bytes(events: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, host, total_bytes, requests)``: the hosts that were sent the most bytes."""
-    per_host = events.groupBy("host").agg(F.sum("bytes").cast("bigint").alias("total_bytes"), F.count(F.lit(1)).alias("requests"))
+    per_host = events.groupBy("host").agg(total_of("bytes").alias("total_bytes"), F.count(F.lit(1)).alias("requests"))
     return top_k(per_host, k, [F.desc("total_bytes"), F.asc("host")]).select("rank", "host", "total_bytes", "requests")
 
 
@@ -184,7 +191,7 @@ def bytes_per_hour(events: DataFrame, width_s: int = HOUR, offset: str = "-0400"
     """``(start_sec, label, requests, total_bytes)``: traffic and bandwidth per clock hour, every
     method and status, for capacity planning."""
     per_hour = events.groupBy(hour_start("sec", width_s)).agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes")
+        F.count(F.lit(1)).alias("requests"), total_of("bytes").alias("total_bytes")
     )
     return per_hour.select("start_sec", time_label(F.col("start_sec"), offset).alias("label"), "requests", "total_bytes")
 

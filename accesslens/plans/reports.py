@@ -2,14 +2,16 @@
 
 Run from the command line::
 
-    python -m accesslens.plans.reports <access_log.parquet or access.log> <output folder>
-    python -m accesslens.plans.reports --blocked-only <access_log.parquet or access.log> <output folder>
+    python -m accesslens.plans.reports <access_log.parquet> <output folder>
+    python -m accesslens.plans.reports --blocked-only <first.log> <second.log> ... <output folder>
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime
 import os
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.lockout import DEFAULT_POLICY, LockoutPolicy, blocked_requests
 from accesslens.operators.parse import parse_access_log
+from accesslens.operators.pseudonyms import pseudonymise
 from accesslens.operators.traffic import busiest_clock_hours, top_hosts, top_resources
+from accesslens.operators.visits import daily_revisions
 from accesslens.operators.windows import busiest_windows
 from accesslens.plans.ingest import ingest_access_log
 from accesslens.sources.access_log import clean_encoding, read_any_log
@@ -50,13 +54,14 @@ def _write_reports(events: DataFrame, out_dir: str, reports, policy: LockoutPoli
 
 def run_reports(
     spark: SparkSession,
-    input_path: str,
+    input_path: str | Sequence[str],
     out_dir: str,
     reports=ALL_REPORTS,
     policy: LockoutPolicy = DEFAULT_POLICY,
     k: int = 10,
 ) -> None:
-    """Read the raw log once and write the reports to ``out_dir``.
+    """Read the raw log once and write the reports to ``out_dir``. ``input_path`` is a log table (a path ending in
+    ``.parquet``) or plain text logs, whose order is that of the paths.
 
     The lines are cleaned, parsed and written once as a typed event table (``events/``, by
     day), with rejected lines unchanged in ``rejected/``; every report then reads only the
@@ -71,13 +76,32 @@ def run_reports(
     _write_reports(events, out_dir, reports, policy, k)
 
 
-def blocked_log_job(spark: SparkSession, input_path: str, out_dir: str, policy: LockoutPolicy = DEFAULT_POLICY) -> None:
+def blocked_log_job(spark: SparkSession, input_path: str | Sequence[str], out_dir: str, policy: LockoutPolicy = DEFAULT_POLICY) -> None:
     """Write only ``blocked.txt``: the blocked requests as normalised log lines, in input
     order. Malformed lines are left out and do not stop the job."""
     events = parse_access_log(clean_encoding(read_any_log(spark, input_path)), on_error="drop")
     write_access_log(blocked_requests(events, policy), _join(out_dir, "blocked.txt"))
 
 
+def publish_revisions(events: DataFrame, files: DataFrame, path: str, run_dates: Sequence[datetime.date] | None = None) -> DataFrame:
+    """Write the figures that the runs of ``run_dates`` (all, if none are given) publish to the table at ``path``.
+
+    Revisions lie there by ``run_date``. A run replaces its own ones and keeps those of every other date. Returns the
+    whole table (see ``daily_revisions``).
+    """
+    revisions = daily_revisions(events, files)
+    chosen = revisions if run_dates is None else revisions.where(F.col("run_date").isin(*run_dates))
+    chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+    return events.sparkSession.read.schema(revisions.schema).parquet(path).select(*revisions.columns)
+
+
+def write_pseudonymised_log(events: DataFrame, secret: str, path: str) -> DataFrame:
+    """Write the events as a text log in ``line_id`` order with hosts replaced (see ``pseudonymise``); returns its rows."""
+    named = pseudonymise(events, secret)
+    write_access_log(named, path)
+    return named
+
+
 def read_reports(spark: SparkSession, out_dir: str, reports=ALL_REPORTS) -> DataFrame:
     """``(report, rank, line)``: the lines the report jobs wrote, in file order."""
     parts = [
@@ -92,19 +116,21 @@ def read_reports(spark: SparkSession, out_dir: str, reports=ALL_REPORTS) -> Data
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Write the access-log reports.")
-    parser.add_argument("input", help="access-log table (a path ending in .parquet) or plain text log")
+    parser.add_argument("input", nargs="+", help="access-log table (a path ending in .parquet), or plain text logs in order")
     parser.add_argument("output", help="output folder")
     parser.add_argument("--blocked-only", action="store_true", help="write blocked.txt alone")
     args = parser.parse_args(argv)
     from accesslens.session import get_session
 
     spark = get_session("accesslens-reports")
-    if not os.path.exists(args.input) and "://" not in args.input:
-        raise SystemExit(f"input not found: {args.input}")
+    for path in args.input:
+        if not os.path.exists(path) and "://" not in path:
+            raise SystemExit(f"input not found: {path}")
+    source = args.input[0] if len(args.input) == 1 else args.input
     if args.blocked_only:
-        blocked_log_job(spark, args.input, args.output)
+        blocked_log_job(spark, source, args.output)
     else:
-        run_reports(spark, args.input, args.output)
+        run_reports(spark, source, args.output)
 
 
 if __name__ == "__main__":

@@ -504,3 +504,46 @@ FROM (SELECT sec - sec % 3600 AS start_sec, count(*) AS requests, sum(bytes)::BI
 UNIQUE_HOSTS_PER_DAY_SQL = f"""
 SELECT ts::DATE AS day, count(DISTINCT host) AS hosts, count(*) AS requests FROM ({EVENTS_SQL}) GROUP BY 1
 """
+
+BLOCKED_HOSTS_PER_HOUR_SQL = f"""
+SELECT start_sec, {_label('start_sec')} AS label, hosts, coalesce(blocked, 0) AS blocked
+FROM (SELECT start_sec, count(DISTINCT host) AS hosts
+      FROM (SELECT host, unnest(range(l.start_sec // 3600, l.end_sec // 3600 + 1)) * 3600 AS start_sec FROM ({LOGIN_LOCKOUTS_SQL}) l)
+      GROUP BY start_sec)
+LEFT JOIN (SELECT sec // 3600 * 3600 AS start_sec, count(*) AS blocked FROM ({BLOCKED_REQUESTS_SQL}) GROUP BY 1) USING (start_sec)
+"""
+
+# A run's number is that of the successes and triggers before it.
+SLOW_LOGIN_GUESSING_SQL = f"""
+SELECT host, arg_min(line_id, (sec, line_id)) FILTER (status = 401) AS first_line_id, arg_max(line_id, (sec, line_id)) FILTER (status = 401) AS last_line_id,
+       min(sec) FILTER (status = 401) AS start_sec, max(sec) FILTER (status = 401) AS end_sec, count(*) FILTER (status = 401) AS failures
+FROM (SELECT *, coalesce(sum((status = 200 OR triggers)::INT) OVER (PARTITION BY host ORDER BY sec, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+      FROM (SELECT e.*, line_id IN (SELECT trigger_line_id FROM ({LOGIN_LOCKOUTS_SQL})) AS triggers FROM ({EVENTS_SQL}) e
+            WHERE status IN (200, 401) AND line_id NOT IN (SELECT line_id FROM ({BLOCKED_REQUESTS_SQL}))))
+GROUP BY host, run HAVING count(*) FILTER (status = 401) >= 3 AND NOT bool_or(triggers)
+"""
+
+HOST_VISITS_SQL = f"""
+SELECT host, min(sec) AS start_sec, max(sec) AS end_sec, count(*) AS requests, sum(bytes)::DECIMAL(38, 0) AS total_bytes,
+       arg_min(request, (sec, line_id)) AS first_request, arg_max(request, (sec, line_id)) AS last_request
+FROM (SELECT *, sum(begins) OVER (PARTITION BY host ORDER BY sec, line_id) AS visit
+      FROM (SELECT *, coalesce(sec - lag(sec) OVER (PARTITION BY host ORDER BY sec, line_id) > 1800, true)::INT AS begins FROM ({EVENTS_SQL})))
+GROUP BY host, visit
+"""
+
+HOST_RETENTION_SQL = f"""
+SELECT first_week::DATE AS first_week, (date_diff('day', first_week, week) // 7)::INT AS weeks_later, count(DISTINCT host) AS hosts
+FROM (SELECT host, date_trunc('week', ts) AS week, min(date_trunc('week', ts)) OVER (PARTITION BY host) AS first_week FROM ({EVENTS_SQL}))
+GROUP BY ALL
+"""
+
+# Every run looks again at all events that have arrived by then.
+DAILY_REPORT_REVISIONS_SQL = f"""
+WITH arrived AS (
+  SELECT e.host, e.bytes, e.ts::DATE AS day, (f.shipped_at AT TIME ZONE 'UTC' - INTERVAL 4 HOUR)::DATE AS run_date
+  FROM ({EVENTS_SQL}) e JOIN log_files f USING (file_name)),
+runs AS (SELECT DISTINCT run_date, day FROM arrived)
+SELECT r.run_date, day, row_number() OVER (PARTITION BY day ORDER BY r.run_date)::INT AS revision,
+       count(*) AS requests, sum(a.bytes)::DECIMAL(38, 0) AS total_bytes, count(DISTINCT a.host) AS hosts
+FROM runs r JOIN arrived a USING (day) WHERE a.run_date <= r.run_date GROUP BY r.run_date, day
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.functions.logline import HOST_END
 from accesslens.operators import combined as comb
 from accesslens.operators import lockout as lock
 from accesslens.operators import parse as prs
@@ -19,11 +20,12 @@ from accesslens.operators import quality as qual
 from accesslens.operators import security as sec
 from accesslens.operators import sketches as sk
 from accesslens.operators import traffic as trf
+from accesslens.operators import visits as vis
 from accesslens.operators import windows as win
 from accesslens.operators.lockout import LockoutPolicy
 from accesslens.plans import ingest as ing
 from accesslens.plans import reports as rep
-from accesslens.session import scratch_path
+from accesslens.session import scratch_path, stored
 from accesslens.sources import access_log as src
 from accesslens.sources import edge as edg
 from accesslens.sources import sinks
@@ -198,6 +200,18 @@ def approx_top_resources(spark, tables_dir):
     return sk.approx_top_resources(LogTables(spark, tables_dir).events())
 
 
+def host_visits(spark, tables_dir):
+    return vis.host_visits(LogTables(spark, tables_dir).events())
+
+
+def host_retention(spark, tables_dir):
+    return vis.host_retention(LogTables(spark, tables_dir).events())
+
+
+def traffic_forecast(spark, tables_dir):
+    return vis.traffic_forecast(LogTables(spark, tables_dir).events())
+
+
 # Sliding windows -------------------------------------------------------------------------
 
 
@@ -232,7 +246,7 @@ BLOCKED_COLUMNS = ("line_id", "host", "sec", "request", "status", "bytes", "line
 
 
 def blocked_requests(spark, tables_dir):
-    return lock.blocked_requests(LogTables(spark, tables_dir).events()).select(*BLOCKED_COLUMNS)
+    return _lockouts_and_blocked(spark, tables_dir)[1].select(*BLOCKED_COLUMNS)
 
 
 def blocked_requests_login_path(spark, tables_dir):
@@ -241,10 +255,14 @@ def blocked_requests_login_path(spark, tables_dir):
 
 
 def _lockouts_and_blocked(spark, tables_dir):
-    events = LogTables(spark, tables_dir).events()
-    lockouts = lock.login_lockouts(events)
-    blocked = lock.blocked_requests(events, lockouts=lockouts)
-    return lockouts, blocked
+    """The lockouts, written once for all that use them, and the requests they block. Only the lines of
+    locked-out hosts are parsed again for the latter."""
+    t = LogTables(spark, tables_dir)
+    text = src.clean_encoding(t.lines)
+    lockouts = stored(lock.login_lockouts(prs.parse_access_log(text, on_error="drop")), "lockouts")
+    suspects = lockouts.select(F.col("host").alias("_host")).distinct()
+    lines = text.join(suspects, F.substring_index("text", HOST_END, 1) == F.col("_host"), "left_semi")
+    return lockouts, lock.blocked_requests(prs.parse_access_log(lines, on_error="drop"), lockouts=lockouts)
 
 
 def blocked_requests_per_host(spark, tables_dir):
@@ -255,6 +273,15 @@ def lockouts_per_day(spark, tables_dir):
     return sec.lockouts_per_day(*_lockouts_and_blocked(spark, tables_dir))
 
 
+def blocked_hosts_per_hour(spark, tables_dir):
+    return sec.blocked_hosts_per_hour(*_lockouts_and_blocked(spark, tables_dir))
+
+
+def slow_login_guessing(spark, tables_dir):
+    events = LogTables(spark, tables_dir).events()
+    return sec.slow_login_guessing(events, stored(lock.login_lockouts(events), "lockouts"))
+
+
 def failed_logins_per_host(spark, tables_dir):
     return sec.failed_logins_per_host(LogTables(spark, tables_dir).events())
 
@@ -377,6 +404,12 @@ def blocked_log_job(spark, tables_dir):
     return read_text_lines(spark, f"{out}/blocked.txt")
 
 
+def daily_report_revisions(spark, tables_dir):
+    """Every run's revisions, as found in the table that the runs write to."""
+    t = LogTables(spark, tables_dir)
+    return rep.publish_revisions(t.events(), t.files, scratch_path(spark, "revisions"))
+
+
 def ingest_access_log(spark, tables_dir):
     out = scratch_path(spark, "ingest")
     t = LogTables(spark, tables_dir)

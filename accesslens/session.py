@@ -51,11 +51,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *folders: str) -> DataFrame:
     """The rows of ``df``, written once as Parquet in a new shared folder and read from there.
 
-    Later jobs read the written rows, also after executors are lost, and Spark knows their size.
+    ``folders`` names columns to part the files by. Later jobs read the written rows, also after executors are lost, and Spark knows their size.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

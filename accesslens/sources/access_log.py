@@ -69,27 +69,35 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_log(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Plain text log files as a log table with raw bytes.
+    """Plain text log files as a log table with raw bytes, in the order of ``paths``.
 
-    ``line_id`` numbers all lines from 1, by file path and then by position; ``line_no`` starts
-    anew in each file.
+    A line ends at a line feed, a carriage return or both. ``line_id`` numbers all lines from 1, by the order of
+    the paths and then by position; ``line_no`` starts anew in each file. A path may be a folder, whose files
+    come in the order of their names. A path that can't be read is an error.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.format("text").load(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    files = [file for path in paths for file in sorted(spark.read.text(path).inputFiles())]
+    # Spark writes a local path with one slash in rows and with three in lists.
+    order = spark.createDataFrame([(file.replace("file:///", "file:/"), i) for i, file in enumerate(files)], "_path string, _file int")
+    raw = spark.read.text(list(dict.fromkeys(paths))).select(
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_at"),
         F.col("value").cast("binary").alias("value"),
     )
-    ranked = global_rank(raw, ["file_name", "_start"], "_at", rank_col="line_id")
-    first = ranked.groupBy("file_name").agg(F.min("line_id").alias("_first"))
+    # One row for each file, however long it is.
+    placed = raw.join(F.broadcast(order), "_path")
+    ranked = global_rank(placed, ["_file", "_start"], "_at", rank_col="line_id")
+    first = ranked.groupBy("_file").agg(F.min("line_id").alias("_first"))
     line_no = (F.col("line_id") - F.col("_first") + 1).alias("line_no")
-    return ranked.join(first, "file_name").select("line_id", "file_name", line_no, "value")
+    return ranked.join(first, "_file").select("line_id", F.col("_path").alias("file_name"), line_no, "value")
 
 
-def read_any_log(spark: SparkSession, path: str) -> DataFrame:
-    """A log table where ``path`` ends in ``.parquet``, else plain text files."""
-    return read_log_lines(spark, path) if path.rstrip("/").endswith(".parquet") else read_text_log(spark, path)
+def read_any_log(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """A log table where ``path`` ends in ``.parquet``, else plain text files, one path or several in order."""
+    if isinstance(path, str) and path.rstrip("/").endswith(".parquet"):
+        return read_log_lines(spark, path)
+    return read_text_log(spark, path)
 
 
 def clean_encoding(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from accesslens.functions.logline import SPLIT_PREFIXES, request_parts
 from accesslens.functions.timefmt import calendar_fields, day_of_seconds, seconds_of_ntz
+from accesslens.operators.traffic import total_of
 from accesslens.sources.access_log import require_columns
 
 EDGE_SCHEMA = T.StructType(
@@ -109,5 +110,5 @@ def edge_requests_per_edge_hour(events: DataFrame, width_s: int = 3600) -> DataF
     """``(edge, start_sec, requests, total_bytes)`` over typed collector events."""
     start = (F.col("sec") - F.pmod(F.col("sec"), F.lit(width_s))).alias("start_sec")
     return events.groupBy("edge", start).agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes")
+        F.count(F.lit(1)).alias("requests"), total_of("bytes").alias("total_bytes")
     )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.operators.parse import parse_access_log
+from accesslens.operators.traffic import bytes_per_resource
 from accesslens.plans.reports import read_reports, run_reports
 
 from .conftest import event_line, lines_frame
@@ -67,6 +68,30 @@ def test_plain_text_logs_keep_their_order(spark, tmp_path):
     assert _reports(spark, out)["blocked"] == EXPECTED["blocked"]
 
 
+def test_text_logs_are_read_in_the_order_given(spark, tmp_path):
+    paths = [tmp_path / "z first.log", tmp_path / "a=2.log"]
+    paths[0].write_text("\n".join(SAMPLE[:5]) + "\n")
+    paths[1].write_text("\n".join([*SAMPLE[5:], *(event_line("x", i, path="/" + "y" * 3000) for i in range(50))]) + "\n")
+    run_reports(spark, [str(p) for p in paths], str(tmp_path / "out"))
+    assert _reports(spark, str(tmp_path / "out"))["blocked"] == EXPECTED["blocked"]
+    with pytest.raises(Exception, match="does not exist"):
+        run_reports(spark, [str(paths[0]), str(tmp_path / "missing.log")], str(tmp_path / "out2"))
+
+
+def test_written_lines_and_totals_survive_odd_requests(spark, tmp_path):
+    """A carriage return inside a blocked request, and byte counts whose sum no bigint holds."""
+    source, out = str(tmp_path / "access_log.parquet"), str(tmp_path / "out")
+    blocked = _line(21, "kiosk-7.example.net", "GET /he\rlp", 200, 40)
+    huge = [_line(40, "big", "GET /huge", 200, (1 << 63) - 1)] * 3
+    lines_frame(spark, SAMPLE[:5] + [blocked] + SAMPLE[6:] + huge).write.parquet(source)
+    run_reports(spark, source, out)
+    found = _reports(spark, out)
+    assert found["blocked"] == [blocked, SAMPLE[7]]
+    assert found["resources"][:2] == ["/huge", "/maps/harbour/tides"]
+    events = spark.read.parquet(os.path.join(out, "events"))
+    assert bytes_per_resource(events).where("resource = '/huge'").first().total_bytes == (1 << 63) - 1
+
+
 def test_a_log_without_valid_lines_gives_empty_reports(spark, tmp_path):
     source, out = str(tmp_path / "access_log.parquet"), str(tmp_path / "out")
     lines_frame(spark, ["", "nothing"]).write.parquet(source)
