@@ -73,12 +73,9 @@ def classify_lines(df: DataFrame, text_col: str = "text", prefixes: tuple[str, .
     # One regular-expression pass writes the five groups separated by NUL, then a split takes
     # them apart. A line that itself holds a NUL is extracted group by group instead.
     joined = F.split(F.regexp_replace(text, LINE_PATTERN, "$1\u0000$2\u0000$3\u0000$4\u0000$5"), "\u0000")
-    one_by_one = F.when(
-        text.rlike(LINE_PATTERN), F.array(*[F.regexp_extract(text, LINE_PATTERN, i) for i in range(1, 6)])
-    )
-    groups = F.when(F.instr(text, "\u0000") == 0, F.when(F.size(joined) == 5, joined)).otherwise(one_by_one)
-    parts = _once(df, {"_groups": groups})
-    g = F.col("_groups")
+    one_by_one = F.when(text.rlike(LINE_PATTERN), F.array(*[F.regexp_extract(text, LINE_PATTERN, i) for i in range(1, 6)]))
+    parts = _once(df, {"_groups": F.when(F.instr(text, "\u0000") == 0, joined).otherwise(one_by_one)})
+    g = F.when(F.size("_groups") == 5, F.col("_groups"))
     captured = parts.withColumns(
         {
             "host": F.coalesce(g[0], F.lit("")),

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 # The fixed-width wall-clock prefix of a log time, e.g. 01/Jul/1995:00:00:01.
-TIME_TEXT_PATTERN = r"^\d{2}/(?:" + "|".join(MONTHS) + r")/\d{4}:\d{2}:\d{2}:\d{2}$"
-TIME_TEXT_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
+TIME_TEXT_PATTERN = r"^\d{2}/(?:" + "|".join(MONTHS) + r")/\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -28,8 +27,11 @@ def wallclock_seconds(time_text: Column) -> Column:
     Whatever follows the 20 characters, the offset included, is ignored.
     """
     head = F.substring(time_text, 1, 20)
-    parsed = F.try_to_timestamp(F.concat(head, F.lit(" +0000")), F.lit(TIME_TEXT_FORMAT + " Z"))
-    return F.when(head.rlike(TIME_TEXT_PATTERN), F.unix_seconds(parsed))
+    number = lambda at: F.substring(head, at, 2).cast("int")
+    month = F.substring(F.lit("".join(f"{i:02}" for i in range(1, 13))), ((F.instr(F.lit("".join(MONTHS)), F.substring(head, 4, 3)) + 2) / 3 * 2 - 1).cast("int"), F.lit(2))
+    date = F.concat(F.substring(head, 8, 4), F.lit("-"), month, F.lit("-"), F.substring(head, 1, 2)).try_cast("date")
+    seconds = F.unix_date(date).cast("long") * 86400 + number(13) * 3600 + number(16) * 60 + number(19)
+    return F.when(head.rlike(TIME_TEXT_PATTERN), seconds)
 
 
 def ntz_of_seconds(sec: Column) -> Column:
