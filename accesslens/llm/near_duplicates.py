@@ -13,8 +13,11 @@ Large groups and frequent shingles don't lead to all pairs:
   share stay out of the lists unless they make up most of a document.
 - Each list compares its members with one leader, the member with the most common values. Members
   near the same leader that it did not connect are compared through their differences from it,
-  a few elements each, in blocks of bounded size; only the other pairs across components are
-  compared one by one.
+  a few elements each; the others by their sketches. Both happen in blocks of bounded size, which
+  return only the pairs worth a look at the full sets.
+
+Tables that grow with the documents are never broadcast, so the plan is the same at every size. A filter
+of bounded size drops most rows that a join would drop before they are shuffled.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
@@ -40,6 +43,8 @@ SLACK = 0.25
 #: Members that share this much of their union with a leader are compared by their differences from it.
 NEAR = 0.5
 BLOCK_MEMBERS = 2000
+#: Texts hashed at once; their shingles take about forty times as much memory.
+BLOCK_BYTES = 1 << 20
 _SETS = "set_id binary, n_shingles long, sketch array<long>"
 #: Flipped in hashes stored as longs, which then sort like the hashes.
 _TOP_BIT = np.uint64(1 << 63)
@@ -52,7 +57,7 @@ def shingle_sets(docs: DataFrame, text: str, width: int, wanted: Broadcast | Non
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text):
+        for block in text_blocks(batches, text, BLOCK_BYTES):
             words = find_words(block.data, block.offsets)
             values, first = sorted_sets(*shingles(words, width), len(block.offsets) - 1)
             n = np.diff(first)
@@ -128,13 +133,13 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataF
     """Links (``a``, ``b``) between nodes; they connect all nodes that similar pairs connect."""
     lists = _inverted_lists(nodes, percent)
     leaders = lists.groupBy("value").agg(F.max(F.struct("common", "node", "n")).alias("x"))
-    lists = lists.join(leaders.select("value", F.col("x.node").alias("leader"), F.col("x.n").alias("n_leader")), "value")
+    lists = lists.join(leaders.select("value", F.col("x.node").alias("leader"), F.col("x.n").alias("n_leader")).hint("merge"), "value")
     similar = 100 * F.least("n", "n_leader") >= percent * F.greatest("n", "n_leader")
     led = lists.where("node != leader").where(similar).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     led = stored(_compared(docs, led, nodes, width, percent, NEAR - SLACK), "led")
     groups = stored(connected_components(led.where("linked")), "groups")
     near = _near_the_same_leader(led, groups, percent)
-    far = _compared(docs, _across_components(lists, led, groups, percent), nodes, width, percent, percent / 100 - SLACK)
+    far = _compared(docs, _across_components(lists, led, groups, nodes, percent), nodes, width, percent, percent / 100 - SLACK)
     return led.where("linked").select("a", "b").union(near).union(far.where("linked").select("a", "b"))
 
 
@@ -154,7 +159,7 @@ def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*rows.columns, value.take(pa.array(found))], ["node", "n", "value"])
 
     values = nodes.select("node", F.col("n_shingles").alias("n"), "sketch").mapInArrow(shared_values, "node long, n long, value long")
-    ranked = values.join(counts, "value").groupBy("node", "n").agg(
+    ranked = values.join(counts.hint("merge"), "value").groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("ranked"), F.sum("nodes").alias("common")
     )
     small = F.col("n") * 100 <= RETAINED * percent
@@ -174,14 +179,14 @@ def _compared(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
     side = lambda k, df: df.select(*(F.col(c).alias(k if c == "node" else f"{c}_{k}") for c in df.columns))
     ends = lambda df: df.select(F.col("a").alias("node")).union(df.select("b")).distinct()
     pairs = stored(pairs, "pairs")
-    brief = stored(nodes.join(ends(pairs), "node").select("node", F.col("n_shingles").alias("n"), "sketch", "set_id"), "compared")
+    brief = stored(_only(nodes.select("node", F.col("n_shingles").alias("n"), "sketch", "set_id"), ends(pairs)), "compared")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
     shared = F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))
-    slim = brief.drop("set_id")
+    slim = brief.drop("set_id").hint("merge")
     pairs = pairs.join(side("a", slim), "a").join(side("b", slim), "b").where(F.size(shared) >= least * F.size(union))
     pairs = stored(pairs.select("a", "b", "n_a", "n_b"), "pairs")
     wanted = stored(brief.join(ends(pairs), "node").select("node", "set_id", "n"), "wanted")
-    sets = _full_sets(docs, wanted, width)
+    sets = _full_sets(docs, wanted, width).hint("merge")
     pairs = pairs.join(side("a", sets), "a").join(side("b", sets), "b")
     pairs = pairs.withColumn("common", F.size(F.array_intersect("hashes_a", "hashes_b")).cast("long"))
     union = F.col("n_a") + F.col("n_b") - F.col("common")
@@ -190,6 +195,18 @@ def _compared(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
     return pairs.select("a", "b", "n_a", "n_b", linked, F.when(F.col("common") >= NEAR * union, apart).alias("apart"))
 
 
+def _only(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``nodes`` whose ``node`` is among the ``wanted``."""
+    key = F.xxhash64("node").alias("key")
+    known = nodes.sparkSession.sparkContext.broadcast(membership(wanted.select(key)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(known.value.has(batch.column("key").to_numpy().view(np.uint64)))).drop_columns(["key"])
+
+    return nodes.select("*", key).mapInArrow(run, nodes.schema).join(wanted.hint("merge"), "node", "left_semi")
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``node`` and all ``hashes`` of its set, for the ``wanted`` nodes only."""
 
@@ -203,18 +220,58 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return stored(sets.join(wanted.select("set_id", "node"), "set_id").select("node", F.col("sketch").alias("hashes")), "sets")
 
 
-def _across_components(lists: DataFrame, led: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a list in different components, but for those that are both near its leader."""
+def _across_components(lists: DataFrame, led: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a list in different components whose sketches overlap enough, but for those that are both near its leader."""
     near = led.where("apart is not null").select(F.col("a").alias("node"), F.col("b").alias("leader"), F.lit(True).alias("near"))
-    members = lists.where("node != leader").join(groups, "node", "left").join(near, ["node", "leader"], "left")
+    members = lists.where("node != leader").join(groups.hint("merge"), "node", "left").join(near.hint("merge"), ["node", "leader"], "left")
     members = members.select("value", "node", "n", F.coalesce("component", "node").alias("component"), F.coalesce("near", F.lit(False)).alias("near"))
-    mixed = members.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("near").alias("z"))
-    members = stored(members.join(mixed.where("x != y and not z").select("value"), "value"), "members")
-    x, y = members.alias("x"), members.where("not near").alias("y")
-    similar = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    once = F.col("x.near") | (F.col("x.node") < F.col("y.node"))
-    pairs = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.component") != F.col("y.component")) & once & similar)
-    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    mixed = members.groupBy("value").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"), F.count_if(~F.col("near")).alias("strays")
+    )
+    members = stored(members.join(mixed.where("x != y and strays > 0").select("value", "members", "strays").hint("merge"), "value"), "members")
+    # The upper half of each value keeps their order and is enough for an estimate.
+    brief = nodes.select("node", F.transform("sketch", lambda x: F.shiftright(x, 32).cast("int")).alias("sketch"))
+    members = members.join(_only(brief, members.select("node").distinct()).hint("merge"), "node")
+    columns = ["value", "i", "j", "stray", "node", "n", "component", "near", "sketch"]
+    least = percent / 100 - SLACK
+
+    def run(table: pa.Table) -> pa.Table:
+        stray = table["stray"].to_numpy()
+        node, n, component, near = (table[c].to_numpy() for c in ("node", "n", "component", "near"))
+        sizes = np.minimum(n, RETAINED)
+        sketches = np.zeros((len(n), RETAINED), np.int32)
+        sketches[np.arange(RETAINED) < sizes[:, None]] = np.concatenate([x for x in table["sketch"].to_numpy()])
+        found: list[np.ndarray] = []
+        at = np.flatnonzero(~stray)
+        for i in np.flatnonzero(stray):
+            similar = 100 * np.minimum(n[at], n[i]) >= percent * np.maximum(n[at], n[i])
+            other = at[similar & (component[at] != component[i]) & (near[at] | (node[at] > node[i]))]
+            if len(other):
+                other = other[_overlap(sketches[i, : sizes[i]], sketches[other], sizes[other]) >= least]
+                found.append(np.stack([np.minimum(node[i], node[other]), np.maximum(node[i], node[other])]))
+        pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return _in_blocks(members, ~F.col("near"), "node").select(columns).groupBy("value", "i", "j").applyInArrow(run, "a long, b long").distinct()
+
+
+def _overlap(one: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For a sketch and each row of ``others``, the shared part of the smallest values of their union."""
+    place = np.arange(others.shape[1])
+    below = np.searchsorted(one, others)
+    shared = (one[np.minimum(below, len(one) - 1)] == others) & (place < sizes[:, None])
+    union = np.minimum(len(one) + sizes - shared.sum(axis=1), RETAINED)
+    rank = place + below - (np.cumsum(shared, axis=1) - shared)
+    return (shared & (rank < union[:, None])).sum(axis=1) / union
+
+
+def _in_blocks(rows: DataFrame, stray: Column, member: str) -> DataFrame:
+    """Each group's strays and all its ``members`` in blocks ``i``, ``j`` of bounded size, so that every stray meets every member."""
+    blocks = lambda c: F.ceil(F.col(c) / BLOCK_MEMBERS).cast("int")
+    spread = lambda c: F.explode(F.sequence(F.lit(0), blocks(c) - 1))
+    own = lambda c: F.pmod(F.hash(member), blocks(c))
+    strays = rows.where(stray).withColumn("i", own("strays")).withColumn("j", spread("members")).withColumn("stray", F.lit(True))
+    return strays.union(rows.withColumn("i", spread("strays")).withColumn("j", own("members")).withColumn("stray", F.lit(False)))
 
 
 def _near_the_same_leader(led: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -224,12 +281,7 @@ def _near_the_same_leader(led: DataFrame, groups: DataFrame, percent: int) -> Da
     near = near.select("a", "b", F.col("n_a").alias("n"), "apart", F.coalesce("of_a", "a").alias("component"), (~F.coalesce("of_a", "a").eqNullSafe(F.coalesce("of_b", "b"))).alias("loose"))
     counts = near.groupBy("b").agg(F.count("*").alias("members"), F.count_if("loose").alias("strays"))
     near = near.join(counts.where("strays > 0 and members > 1"), "b")
-    blocks = lambda c: F.ceil(F.col(c) / BLOCK_MEMBERS).cast("int")
-    spread = lambda c: F.explode(F.sequence(F.lit(0), blocks(c) - 1))
-    own = lambda c: F.pmod(F.hash("a"), blocks(c))
     columns = ["b", "i", "j", "stray", "a", "n", "component", "apart"]
-    strays = near.where("loose").withColumn("i", own("strays")).withColumn("j", spread("members")).withColumn("stray", F.lit(True))
-    members = near.withColumn("i", spread("strays")).withColumn("j", own("members")).withColumn("stray", F.lit(False))
 
     def run(table: pa.Table) -> pa.Table:
         stray = table["stray"].to_numpy()
@@ -252,5 +304,5 @@ def _near_the_same_leader(led: DataFrame, groups: DataFrame, percent: int) -> Da
             found += [(node[i], node[at[links][k]]) for k in one_each]
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
-    both = strays.select(columns).union(members.select(columns)).withColumnRenamed("a", "node")
+    both = _in_blocks(near, F.col("loose"), "a").select(columns).withColumnRenamed("a", "node")
     return both.groupBy("b", "i", "j").applyInArrow(run, "a long, b long")
