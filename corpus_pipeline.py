@@ -19,25 +19,36 @@ from accesslens.llm.repetition import apply_quality_rules
 from accesslens.session import stored
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all other columns packed into one, so that none clashes with what a stage adds."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("c"), *others).alias("_rest"))
+
+
+def _rows(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``kept`` rows of ``_texts`` with the columns of ``docs``."""
+    return kept.select(*(F.col(c if c in ("doc_id", "text") else f"_rest.c{i}").alias(c) for i, c in enumerate(docs.columns)))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier finds likely to be of good quality."""
     model = quality_classifier.train(docs, table(spark, tables_dir, "labels"), "quality")
-    return quality_classifier.score_texts(docs, model, score="_score").where(F.col("_score") >= LIKELY).select(docs.columns)
+    return _rows(quality_classifier.score_texts(_texts(docs), model).where(F.col("score") >= LIKELY), docs)
 
 
 def keep_varied(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the rules on length and repetition."""
-    return apply_quality_rules(docs).where("kept").select(docs.columns)
+    return _rows(apply_quality_rules(_texts(docs)).where("kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, by shingles of five words."""
-    return one_of_each_group(docs)
+    return _rows(one_of_each_group(_texts(docs)), docs)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that don't consist of benchmark passages to a twentieth or more."""
-    return mark_contamination(docs, table(spark, tables_dir, "benchmark")).where(~is_contaminated()).select(docs.columns)
+    return _rows(mark_contamination(_texts(docs), table(spark, tables_dir, "benchmark")).where(~is_contaminated()), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
