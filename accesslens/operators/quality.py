@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from accesslens.functions.logline import classify_lines
 from accesslens.functions.text import clean_utf8
 from accesslens.functions.timefmt import seconds_of_ntz
+from accesslens.operators.overtaking import overtaking_sums
+from accesslens.operators.ranking import global_rank
+from accesslens.session import stored
 
 EXPECTED_OFFSET = "-0400"
 
@@ -100,48 +103,22 @@ def late_edge_rows(edge: DataFrame, watermark_s: int = 3600, chunk_s: int = 3600
     )
 
 
-def late_log_files(files: DataFrame, bucket_s: int = 3600) -> DataFrame:
+def late_log_files(files: DataFrame) -> DataFrame:
     """``(file_name, server, opened_at, shipped_at, overtaken)`` for files overtaken by files
     opened later but shipped earlier; ``overtaken`` counts those files.
 
-    With ``d = shipped - opened`` (one clock difference per file), a file ``b`` overtaking
-    ``a`` satisfies ``opened_a < opened_b < opened_a + d_a - min(d)``. Each file is joined only
-    with the files opened in that interval, through an equi-join on ``bucket_s`` buckets, so
-    the work follows how late files are rather than the square of the manifest.
+    Files are ranked by both times, and the pairs that the two orders put the other way round are counted
+    without forming them. Of equal times in one order the other decides, so that such files don't overtake each other.
     """
-    us = 1_000_000
-    f = files.select(
-        "file_name",
-        "server",
-        "opened_at",
-        "shipped_at",
-        F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("opened_at")).alias("_o"),
-        F.unix_micros("shipped_at").alias("_s"),
-    ).withColumn("_d", F.col("_s") - F.col("_o"))
-    dmin = f.select(F.min("_d")).scalar()
-    width = bucket_s * us
-    probe = f.select(
-        "file_name",
-        "server",
-        "opened_at",
-        "shipped_at",
-        "_o",
-        "_s",
-        F.explode(
-            F.sequence(F.floor(F.col("_o") / width), F.floor((F.col("_o") + F.col("_d") - dmin) / width))
-        ).alias("_bucket"),
-    )
-    later = f.select(
-        F.col("file_name").alias("_bname"),
-        F.col("_o").alias("_bo"),
-        F.col("_s").alias("_bs"),
-        F.floor(F.col("_o") / width).alias("_bucket"),
-    )
-    pairs = probe.join(later, "_bucket").where((F.col("_bo") > F.col("_o")) & (F.col("_bs") < F.col("_s")))
-    counted = pairs.groupBy("file_name", "server", "opened_at", "shipped_at").agg(
-        F.count(F.lit(1)).alias("overtaken")
+    opened = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("opened_at"))
+    timed = files.where("opened_at is not null and shipped_at is not null").select(
+        "file_name", "server", "opened_at", opened.alias("_opened"), F.unix_micros("shipped_at").alias("_shipped"), F.lit(1).cast("bigint").alias("weight")
     )
-    return counted.where(F.col("overtaken") > 0)
+    hour = 3600 * 1_000_000
+    ranked = global_rank(timed, [], "_shipped", ("_opened", "file_name"), chunk=hour, rank_col="x")
+    ranked = stored(global_rank(ranked, [], "_opened", ("_shipped", "file_name"), chunk=hour, rank_col="y"), "ranked-files")
+    counted = overtaking_sums(ranked, ranked.count(), "overtaken").where("overtaken > 0")
+    return counted.select("file_name", "server", "opened_at", F.timestamp_micros("_shipped").alias("shipped_at"), F.col("overtaken").cast("bigint").alias("overtaken"))
 
 
 def host_case_variants(events: DataFrame) -> DataFrame:

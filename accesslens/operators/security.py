@@ -177,3 +177,52 @@ def lockout_policy_sweep(events: DataFrame, policies: Sequence[LockoutPolicy] |
             F.coalesce("blocked", zero).alias("blocked"),
         )
     )
+
+
+def possible_break_ins(events: DataFrame, lockouts: DataFrame, failures: int = 3, login: str = "/login", pause_s: int = 1800) -> DataFrame:
+    """``(line_id, host, sec, failures, first_failure_sec, blocked, later_requests, later_bytes)`` for each successful
+    login after ``failures`` or more failed ones in a row, however far apart.
+
+    ``blocked`` tells whether a lockout would have stopped it. What the host requested later counts up to
+    its next pause of more than ``pause_s`` seconds. ``events`` are read several times, so store them first.
+    Hosts are split by minute: windows hold the events of one minute, or one row for each minute of a host.
+    """
+    keyed = events.withColumn("_minute", F.floor(F.col("sec") / 60))
+    minute, in_time = ["host", "_minute"], Window.partitionBy("host").orderBy("_minute")
+    inside = Window.partitionBy(*minute).orderBy("sec", "line_id")
+
+    # An attempt belongs to the run that ends with the next success; the run's number is that of the successes before.
+    failed, earlier = F.col("status") == 401, (Window.unboundedPreceding, -1)
+    attempts = keyed.where((F.col("method") == "POST") & (F.col("resource") == login) & F.col("status").isin(200, 401))
+    successes = attempts.groupBy(*minute).agg(F.count_if(~failed).alias("_n"))
+    successes = successes.withColumn("_n", F.coalesce(F.sum("_n").over(in_time.rowsBetween(*earlier)), F.lit(0)))
+    run = F.col("_n") + F.coalesce(F.sum((~failed).cast("int")).over(inside.rowsBetween(*earlier)), F.lit(0))
+    runs = attempts.join(successes, minute).withColumn("_run", run).groupBy("host", "_run").agg(
+        F.max(F.when(~failed, F.col("line_id"))).alias("line_id"),
+        F.max(F.when(~failed, F.col("sec"))).alias("sec"),
+        F.count_if(failed).alias("failures"),
+        F.min(F.when(failed, F.col("sec"))).alias("first_failure_sec"),
+    )
+    found = runs.where((F.col("failures") >= failures) & F.col("line_id").isNotNull()).drop("_run")
+    found = stored(found.withColumn("_minute", F.floor(F.col("sec") / 60)), "break-ins")
+
+    # The rest of the success's own minute, then the later minutes of the visit.
+    amount = {"requests": F.lit(1), "bytes": F.col("bytes").cast("decimal(19,0)")}
+    rest = inside.rowsBetween(1, Window.unboundedFollowing)
+    own = keyed.join(found.select(*minute).distinct(), minute, "left_semi").select("line_id", *(F.sum(v).over(rest).alias(f"_own_{k}") for k, v in amount.items()))
+    minutes = keyed.join(found.select("host").distinct(), "host", "left_semi").groupBy(*minute).agg(
+        F.min("sec").alias("_first"), F.max("sec").alias("_end"), *(F.sum(v).alias(f"_{k}") for k, v in amount.items())
+    )
+    begins = F.coalesce(F.col("_first") - F.lag("_end").over(in_time) > pause_s, F.lit(False)).cast("int")
+    visits = minutes.withColumn("_begins", begins).withColumn("_visit", F.sum("_begins").over(in_time))
+    following = Window.partitionBy("host", "_visit").orderBy("_minute").rowsBetween(1, Window.unboundedFollowing)
+    later = visits.select(*minute, *(F.sum(f"_{k}").over(following).alias(f"_later_{k}") for k in amount))
+
+    stopped = blocked_events(found.select("host", "sec", "line_id"), lockouts, DEFAULT_POLICY.block_s).select("line_id", F.lit(True).alias("_blocked"))
+    total = lambda k: F.coalesce(f"_own_{k}", F.lit(0)) + F.coalesce(f"_later_{k}", F.lit(0))
+    return found.join(own, "line_id").join(later, minute).join(stopped, "line_id", "left").select(
+        "line_id", "host", "sec", "failures", "first_failure_sec",
+        F.coalesce("_blocked", F.lit(False)).alias("blocked"),
+        total("requests").cast("bigint").alias("later_requests"),
+        total("bytes").cast("decimal(38,0)").alias("later_bytes"),
+    )

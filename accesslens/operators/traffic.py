@@ -201,3 +201,28 @@ def unique_hosts_per_day(events: DataFrame) -> DataFrame:
     Hosts are first reduced to one row per (day, host), so the distinct count is a plain count."""
     per_day_host = events.groupBy(day_of_seconds(F.col("sec")).alias("day"), "host").agg(F.count(F.lit(1)).alias("_n"))
     return per_day_host.groupBy("day").agg(F.count(F.lit(1)).alias("hosts"), F.sum("_n").cast("bigint").alias("requests"))
+
+
+ADDRESS = r"\A[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def traffic_per_network(events: DataFrame) -> DataFrame:
+    """``(kind, network, hosts, requests, total_bytes, failures)`` for every domain and address range.
+
+    An address such as 10.2.3.4 counts in the ranges 10, 10.2 and 10.2.3; a name counts in all domains above it,
+    whose letters A-Z are made lower case. Events are first added up by host, so that only hosts are multiplied.
+    """
+    per_host = events.groupBy("host").agg(
+        F.count("*").alias("requests"), F.sum(F.col("bytes").cast("decimal(19,0)")).alias("total_bytes"), F.count_if(F.col("status") == 401).alias("failures")
+    )
+    is_address = F.col("host").rlike(ADDRESS)
+    parts = F.split(F.translate("host", UPPER, UPPER.lower()), r"\.")
+    ranges = F.transform(F.array(*map(F.lit, (1, 2, 3))), lambda n: F.array_join(F.slice(parts, 1, n), "."))
+    dots = F.when(F.size(parts) > 1, F.sequence(F.lit(2), F.size(parts))).otherwise(F.array().cast("array<int>"))
+    domains = F.filter(F.transform(dots, lambda n: F.array_join(F.slice(parts, n, F.size(parts)), ".")), lambda name: name != "")
+    kind = F.when(is_address, "address").otherwise("domain")
+    each = per_host.select(kind.alias("kind"), F.explode(F.when(is_address, ranges).otherwise(domains)).alias("network"), "requests", "total_bytes", "failures")
+    return each.groupBy("kind", "network").agg(
+        F.count("*").alias("hosts"), F.sum("requests").alias("requests"), F.sum("total_bytes").cast("decimal(38,0)").alias("total_bytes"), F.sum("failures").alias("failures")
+    )

@@ -547,3 +547,58 @@ SELECT r.run_date, day, row_number() OVER (PARTITION BY day ORDER BY r.run_date)
        count(*) AS requests, sum(a.bytes)::DECIMAL(38, 0) AS total_bytes, count(DISTINCT a.host) AS hosts
 FROM runs r JOIN arrived a USING (day) WHERE a.run_date <= r.run_date GROUP BY r.run_date, day
 """
+
+# Names in each network: the first groups of an address, or what follows each dot of a name.
+TRAFFIC_PER_NETWORK_SQL = f"""
+WITH hosts AS (
+  SELECT *, regexp_full_match(host, '[0-9]{{1,3}}(\\.[0-9]{{1,3}}){{3}}') AS address,
+         str_split(translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '.') AS parts
+  FROM ({EVENTS_SQL})),
+networks AS (
+  SELECT *, unnest(CASE WHEN address THEN [array_to_string(parts[:n], '.') FOR n IN [1, 2, 3]]
+                        ELSE [array_to_string(parts[n:], '.') FOR n IN range(2, len(parts) + 1)] END) AS network FROM hosts)
+SELECT CASE WHEN address THEN 'address' ELSE 'domain' END AS kind, network, count(DISTINCT host) AS hosts, count(*) AS requests,
+       sum(bytes)::DECIMAL(38, 0) AS total_bytes, count(*) FILTER (status = 401) AS failures
+FROM networks WHERE network != '' GROUP BY 1, 2
+"""
+
+# The distinct resources since a resource's last request are those whose first request since then is new.
+CACHE_SAVINGS_SQL = f"""
+WITH requests AS MATERIALIZED (
+  SELECT resource, bytes, row_number() OVER (ORDER BY sec, line_id) AS place, greatest(max(bytes) OVER (PARTITION BY resource), 0) AS size
+  FROM ({EVENTS_SQL}) WHERE method = 'GET' AND status = 200),
+placed AS MATERIALIZED (SELECT *, coalesce(lag(place) OVER (PARTITION BY resource ORDER BY place), 0) AS last FROM requests),
+needed AS MATERIALIZED (
+  SELECT r.place, r.bytes, sum(o.size) AS size FROM placed r JOIN placed o ON o.place > r.last AND o.place <= r.place AND o.last <= r.last
+  WHERE r.last > 0 GROUP BY 1, 2)
+SELECT capacity, (SELECT count(*) FROM requests) AS requests, count(n.place) AS hits, coalesce(sum(n.bytes), 0)::DECIMAL(38, 0) AS saved_bytes
+FROM (SELECT (10 ** unnest(range(6, 12)))::BIGINT AS capacity) LEFT JOIN needed n ON n.size <= capacity GROUP BY capacity
+"""
+
+POSSIBLE_BREAK_INS_SQL = f"""
+WITH events AS MATERIALIZED (SELECT * FROM ({EVENTS_SQL})),
+attempts AS (
+  SELECT *, coalesce(sum((status = 200)::INT) OVER (PARTITION BY host ORDER BY sec, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM events WHERE method = 'POST' AND resource = '/login' AND status IN (200, 401)),
+runs AS (
+  SELECT host, max(line_id) FILTER (status = 200) AS line_id, count(*) FILTER (status = 401) AS failures, min(sec) FILTER (status = 401) AS first_failure_sec
+  FROM attempts GROUP BY host, run),
+visits AS (
+  SELECT *, sum(begins) OVER (PARTITION BY host ORDER BY sec, line_id) AS visit
+  FROM (SELECT *, coalesce(sec - lag(sec) OVER (PARTITION BY host ORDER BY sec, line_id) > 1800, true)::INT AS begins FROM events)),
+places AS (
+  SELECT line_id, host, sec, count(*) OVER later AS later_requests, coalesce(sum(bytes) OVER later, 0)::DECIMAL(38, 0) AS later_bytes FROM visits
+  WINDOW later AS (PARTITION BY host, visit ORDER BY sec, line_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+SELECT line_id, p.host, p.sec, failures, first_failure_sec, line_id IN (SELECT line_id FROM ({BLOCKED_REQUESTS_SQL})) AS blocked, later_requests, later_bytes
+FROM runs JOIN places p USING (line_id) WHERE failures >= 3
+"""
+
+MERGE_SERVER_LOGS_SQL = f"""
+WITH timed AS (SELECT line_id, file_name, value, CASE WHEN valid THEN sec END AS sec FROM ({CLASSIFIED_LINES_SQL})),
+filled AS (
+  SELECT line_id, value, coalesce(last_value(sec IGNORE NULLS) OVER before, first_value(sec IGNORE NULLS) OVER after) AS sec FROM timed
+  WINDOW before AS (PARTITION BY file_name ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         after AS (PARTITION BY file_name ORDER BY line_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT line_id, day, row_number() OVER (PARTITION BY day ORDER BY sec, line_id) AS position, value
+FROM (SELECT *, make_timestamp(sec * 1000000)::DATE AS day FROM filled)
+"""

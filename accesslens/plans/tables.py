@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.logline import HOST_END
+from accesslens.operators import caching as cch
 from accesslens.operators import combined as comb
 from accesslens.operators import lockout as lock
+from accesslens.operators import merging as mrg
 from accesslens.operators import parse as prs
 from accesslens.operators import quality as qual
 from accesslens.operators import security as sec
@@ -192,6 +194,14 @@ def unique_hosts_per_day(spark, tables_dir):
     return trf.unique_hosts_per_day(LogTables(spark, tables_dir).events())
 
 
+def traffic_per_network(spark, tables_dir):
+    return trf.traffic_per_network(LogTables(spark, tables_dir).events())
+
+
+def cache_savings(spark, tables_dir):
+    return cch.cache_savings(LogTables(spark, tables_dir).events())
+
+
 def approx_top_hosts(spark, tables_dir):
     return sk.approx_top_hosts(LogTables(spark, tables_dir).events())
 
@@ -282,6 +292,12 @@ def slow_login_guessing(spark, tables_dir):
     return sec.slow_login_guessing(events, stored(lock.login_lockouts(events), "lockouts"))
 
 
+def possible_break_ins(spark, tables_dir):
+    events = LogTables(spark, tables_dir).events().select("line_id", "host", "sec", "method", "resource", "status", "bytes")
+    events = stored(events.withColumn("resource", F.when(F.col("method") == "POST", F.col("resource"))), "typed-events")
+    return sec.possible_break_ins(events, stored(lock.login_lockouts(events), "lockouts"))
+
+
 def failed_logins_per_host(spark, tables_dir):
     return sec.failed_logins_per_host(LogTables(spark, tables_dir).events())
 
@@ -392,6 +408,16 @@ def write_access_log(spark, tables_dir):
     return read_text_lines(spark, out)
 
 
+def merge_server_logs(spark, tables_dir):
+    """All servers' lines written as one text log for each day; returns every line with its place in them."""
+    parsed = prs.parse_access_log(LogTables(spark, tables_dir).lines.withColumn("raw", F.col("value")), on_error="keep")
+    timed = parsed.select("line_id", "file_name", F.when(F.col("valid"), F.col("sec")).alias("sec"), F.col("raw").alias("value"))
+    placed = mrg.in_daily_order(mrg.with_nearest_time(stored(timed, "timed-lines")))
+    placed = stored(placed, "merged-lines")
+    sinks.write_daily_logs(placed, scratch_path(spark, "daily-logs"))
+    return placed
+
+
 def run_reports(spark, tables_dir):
     out = scratch_path(spark, "reports")
     rep.run_reports(spark, LogTables(spark, tables_dir).path("access_log"), out)
