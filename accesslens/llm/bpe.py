@@ -15,6 +15,7 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from accesslens.llm.words import text_blocks
 
 #: Words whose ids a worker remembers.
 REMEMBERED = 400_000
+#: Ids whose bytes are decoded together.
+AT_ONCE = 4096
 _SPLIT_BY_PYTHON_ONLY = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
 
@@ -159,8 +162,8 @@ class Decoder:
     def stream(self, ids: Iterator[int]) -> Iterator[str]:
         """The normalised text, each character once its last byte is there; word ends become spaces."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        for i in ids:
-            yield state.decode(self.bytes[i])
+        for some in batched(ids, AT_ONCE):
+            yield state.decode(b"".join([self.bytes[i] for i in some]))
         yield state.decode(b"", True)
 
     def decode(self, ids: list[int]) -> str:
@@ -207,10 +210,11 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     return docs.select(*(F.col(f"`{n}`") for n in [*names, text])).mapInArrow(run, ", ".join(columns))
 
 
-def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """``docs`` with the decoded ``text`` of its ``ids``; null ids give an empty text."""
+def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded", plain: str = "plain") -> DataFrame:
+    """``docs`` with the decoded ``text`` of its ``ids``, as the tokenizer's library gives it, and the ``plain`` text
+    that their bytes spell. Null ids give empty texts; columns of these names are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
-    docs = docs.drop(text)
+    docs = docs.drop(text, plain)
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +222,9 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "d
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = batch.slice(start, 256)
-                texts = [decoder.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in rows.column(ids)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*names, text])
+                listed = [x.values.to_numpy().tolist() if x.is_valid else [] for x in rows.column(ids)]
+                texts = pa.array([decoder.decode(x) for x in listed], pa.string())
+                spelled = pa.array(["".join(decoder.stream(iter(x))) for x in listed], pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts, spelled], [*names, text, plain])
 
-    return docs.mapInArrow(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), f"`{text}` string"]))
+    return docs.mapInArrow(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), f"`{text}` string", f"`{plain}` string"]))

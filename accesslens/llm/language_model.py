@@ -89,6 +89,14 @@ def earlier_counts(text: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before
 
 
+def most(counts: np.ndarray) -> np.ndarray:
+    """The greatest count that is rounded down to each of ``counts``.
+
+    What follows a context is rounded down; with the context taken this way, all that follows it adds up to 1 at most.
+    """
+    return COUNTS[np.minimum(np.searchsorted(COUNTS, counts, "right"), len(COUNTS) - 1)] - 1
+
+
 class CountFilter(NamedTuple):
     """A piece of the Bloom filter of rounded counts; its size follows from what it holds."""
 
@@ -194,8 +202,7 @@ def spelling_scores(spellings: Spellings, counts: np.ndarray, symbols: float) ->
         found[at] = counts[used : used + len(at)]
         used += len(at)
         own = at[spellings.place[at] > 0]
-        # Both counts are rounded down, which cancels on average; a symbol is never more frequent than its context.
-        before = np.full(len(own), symbols) if n == 1 else np.maximum(context[own - 1], found[own])
+        before = np.full(len(own), symbols) if n == 1 else np.maximum(most(context[own - 1]), found[own])
         chance[own] = (found[own] + SMOOTHING * chance[own]) / (before + SMOOTHING)
         context = found
     chance[spellings.place == 0] = 1
@@ -365,7 +372,7 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         recent = RECENT * so_far / (so_far + WARM)
         chance = (1 - recent) * each(alone[at], max((1 - spelled) * texts / max(tokens, 1), 1e-300))
         chance += recent * each(earlier_counts(words.text, at), 0) / np.maximum(so_far, 1)
-        for found, context, weight in ((pairs, each(c[at], texts), PAIRS), (triples, pairs, TRIPLES)):
+        for found, context, weight in ((pairs, each(c[at], texts), PAIRS), (triples, most(pairs), TRIPLES)):
             context = np.maximum(Tokens.before(context, run.first, texts), found)
             chance = (found + weight * chance) / (context + weight)
         base = np.log10((each(c[at], texts) + 1) / (tokens + distinct + 1))

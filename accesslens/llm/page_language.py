@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.session import stored
@@ -44,30 +44,34 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return text[whole], (hashes >> np.uint64(48)).astype(np.int64)
 
 
-def train(texts: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000, languages: int = 64) -> TextModel:
-    """Learn from up to ``per_language`` texts of each of the most frequent ``languages``.
+def train(texts: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1000) -> TextModel:
+    """Learn every language from up to ``per_language`` of its texts, copies counted once.
 
     Which texts depends on a hash of the text. Null and empty texts and null languages are left out.
     """
-    known = texts.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text != ''")
-    names = sorted(r.lang for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect())
-    counts = np.zeros((BUCKETS, len(names)))
+    known = texts.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text != ''").withColumn("key", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = known.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    sample = stored(known.join(chosen, ["lang", "key"]).dropDuplicates(["lang", "key"]).select("lang", "text"), "language-sample")
+    names = sorted(r.lang for r in sample.select("lang").distinct().collect())
+    number = {name: k for k, name in enumerate(names)}
+    counts = np.zeros((BUCKETS, len(names)), np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(BUCKETS, np.int64)
         for block in text_blocks(batches, "text"):
-            found += np.bincount(_runs(block.data, block.offsets)[1], minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(found)), pa.array(found[found > 0])], ["bucket", "n"])
-
-    for k, name in enumerate(names):
-        sample = known.where(F.col("lang") == name).withColumn("order", F.xxhash64("text")).orderBy("order").limit(per_language)
-        for r in sample.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-            counts[r.bucket, k] = r.n
+            text, bucket = _runs(block.data, block.offsets)
+            spoken = np.array([number[name] for name in block.rows.column("lang").to_pylist()])
+            found, n = np.unique(spoken[text] * BUCKETS + bucket, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found // BUCKETS), pa.array(found % BUCKETS), pa.array(n)], ["language", "bucket", "n"])
+
+    found = sample.mapInArrow(run, "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
+    for r in found.toLocalIterator():  # at most BUCKETS rows for each language
+        counts[r.bucket, r.language] = r.n
     return TextModel(names, np.log((counts + 0.5) / (counts.sum(0) + 0.5 * BUCKETS)))
 
 
 def _text_probabilities(pages: DataFrame, model: TextModel) -> DataFrame:
-    shared = pages.sparkSession.sparkContext.broadcast(model)  # 512 KB for each language
+    shared = pages.sparkSession.sparkContext.broadcast(model)  # 256 KB for each language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.weights

@@ -100,7 +100,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), word_tokenizer())
     coded = decode_ids(ids, word_tokenizer())
     listed = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), F.sha2("plain", 256).alias("plain_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.llm import language_model, page_language, quality_classifier, toxicity
-from accesslens.llm.bpe import Decoder, Encoder, encode_texts, read_tokenizer
+from accesslens.llm.bpe import Decoder, Encoder, decode_ids, encode_texts, read_tokenizer
 from accesslens.llm.decontaminate import is_contaminated, mark_contamination
 from accesslens.llm.near_duplicates import near_duplicates, one_of_each_group
 from accesslens.llm.queries import word_tokenizer
@@ -152,6 +152,16 @@ def test_language_model_counts_and_prefers_its_language(spark):
     assert found[1000].train_tokens == 200 * 21 and found[1000].score > found[1001].score + 20
 
 
+def test_words_after_a_frequent_pair_add_up_to_one_at_most(spark):
+    n = np.arange(1, 5000)
+    rounded = language_model.COUNTS[np.searchsorted(language_model.COUNTS, n, "right") - 1]
+    assert (language_model.most(rounded) >= n).all() and (language_model.most(np.arange(5.0)) == np.arange(5)).all()
+    # 1,000 times the same two words, each time before another third one.
+    texts = [(i, f"one two w{i}") for i in range(1000)]
+    scored = language_model.score_texts(docs(spark, texts + [(2000 + i, t) for i, t in texts]), F.col("doc_id") >= 2000)
+    assert 0 < scored.where("held_out").agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0] <= 1
+
+
 def test_language_model_judges_words_by_those_before_them(spark):
     known = words(8, 40)
     texts = [(i, " ".join(known)) for i in range(50)] + [(1000, " ".join(known)), (1001, " ".join(known[::-1]))]
@@ -209,6 +219,23 @@ def test_clause_scores_depend_on_negation_report_and_target():
     assert T.clause_score([T.THREAT], [0]) == 0 < T.clause_score([T.THREAT, T.TARGET], [0, 0])
 
 
+def test_every_language_is_learned(spark):
+    """Seventy made-up languages, the last of them with a single text and the first with many copies of one."""
+    texts = [(" ".join(words(100 + k, 60)), f"l{k:02}") for k in range(70)]
+    model = page_language.train(spark.createDataFrame(texts + texts[:1] * 30, "text string, lang string"), per_language=5)
+    assert model.languages == [lang for _, lang in texts]
+    pages = spark.createDataFrame([(k, None, f"<p>{text}</p>") for k, (text, _) in enumerate(texts)], "page_id long, url string, html string")
+    assert all(r.lang == f"l{r.page_id:02}" for r in page_language.identify_languages(pages, model).collect())
+    none = page_language.train(spark.createDataFrame([], "text string, lang string"))
+    assert none.languages == [] and {r.lang for r in page_language.identify_languages(pages, none).collect()} == {None}
+
+
+def test_decoded_columns_spell_the_text(spark):
+    texts = docs(spark, [(1, "Né à 中  Paris"), (2, None), (3, "word " * 5000)])
+    coded = decode_ids(encode_texts(texts.select("doc_id", "text"), word_tokenizer()), word_tokenizer())
+    assert {r.doc_id: r.plain for r in coded.collect()} == {1: "né à 中 paris ", 2: "", 3: "word " * 5000}
+
+
 def test_page_language_uses_markup_and_host_when_text_is_missing(spark):
     german, english = "und der die nicht schön ist", "and the with not fine is"
     model = page_language.train(spark.createDataFrame([(german, "de"), (english, "en"), (None, "en"), ("x", None)], "text string, lang string"))
