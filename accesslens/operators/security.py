@@ -206,16 +206,17 @@ def possible_break_ins(events: DataFrame, lockouts: DataFrame, failures: int = 3
     found = runs.where((F.col("failures") >= failures) & F.col("line_id").isNotNull()).drop("_run")
     found = stored(found.withColumn("_minute", F.floor(F.col("sec") / 60)), "break-ins")
 
-    # The rest of the success's own minute, then the later minutes of the visit.
+    # The rest of the success's own minute, then the later minutes of the visit. Windows run from the latest row
+    # back, as Spark adds up frames that end with the last row anew for each row.
     amount = {"requests": F.lit(1), "bytes": F.col("bytes").cast("decimal(19,0)")}
-    rest = inside.rowsBetween(1, Window.unboundedFollowing)
+    rest = Window.partitionBy(*minute).orderBy(F.desc("sec"), F.desc("line_id")).rowsBetween(*earlier)
     own = keyed.join(found.select(*minute).distinct(), minute, "left_semi").select("line_id", *(F.sum(v).over(rest).alias(f"_own_{k}") for k, v in amount.items()))
     minutes = keyed.join(found.select("host").distinct(), "host", "left_semi").groupBy(*minute).agg(
         F.min("sec").alias("_first"), F.max("sec").alias("_end"), *(F.sum(v).alias(f"_{k}") for k, v in amount.items())
     )
     begins = F.coalesce(F.col("_first") - F.lag("_end").over(in_time) > pause_s, F.lit(False)).cast("int")
     visits = minutes.withColumn("_begins", begins).withColumn("_visit", F.sum("_begins").over(in_time))
-    following = Window.partitionBy("host", "_visit").orderBy("_minute").rowsBetween(1, Window.unboundedFollowing)
+    following = Window.partitionBy("host", "_visit").orderBy(F.desc("_minute")).rowsBetween(*earlier)
     later = visits.select(*minute, *(F.sum(f"_{k}").over(following).alias(f"_later_{k}") for k in amount))
 
     stopped = blocked_events(found.select("host", "sec", "line_id"), lockouts, DEFAULT_POLICY.block_s).select("line_id", F.lit(True).alias("_blocked"))
