@@ -3,12 +3,15 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from accesslens.operators.ranking import global_rank, top_k_per_group
 from accesslens.operators.traffic import top_hosts
 from accesslens.operators.windows import (
+    bucket_runs,
     busiest_window_per_host,
     busiest_windows,
+    second_counts,
     sliding_request_counts,
     sliding_request_counts_per_host,
 )
@@ -89,3 +92,20 @@ def test_top_k_per_group(spark):
     assert sorted((r.d, r.rank, r.host) for r in got) == [
         (d, k + 1, h) for d in (1, 2) for k, h in enumerate(["h0", "h14", "h21"])
     ]
+
+
+def test_a_busy_host_is_spread_by_time(spark):
+    # Made-up traffic of one host over 40 buckets: by host alone, all its seconds would be in one partition.
+    df = events(spark, range(0, 40 * 7200, 60))
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        firsts = df.groupBy("host").agg(F.min("sec").alias("lo"))
+        runs = bucket_runs(second_counts(df, ["host"]), firsts, 3600, ["host"], 7200)
+        assert runs.select(F.spark_partition_id().alias("p")).distinct().count() > 4
+        plan = sliding_request_counts_per_host(df, 3600, 7200)._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
