@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from accesslens.operators.sketches import approx_top_hosts, heavy_hitters
+from accesslens.session import stored
 from accesslens.sources.sinks import read_text_lines, write_access_log, write_ranked_report
 
 
@@ -53,3 +54,12 @@ def test_text_log_source(spark, tmp_path):
     events = parse_access_log(read_text_log(spark, str(path)), on_error="fail")
     got = [r.resource for r in events.orderBy("line_id").collect()]
     assert got == [f"/p{i}" for i in range(50)]
+
+
+def test_stored_rows_are_read_in_small_parts(spark):
+    # Made-up rows that don't compress, written by one task: 13 MB in one file.
+    rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("x")).coalesce(1)
+    found = stored(rows, "parts", 1 << 20)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 40_000
+    assert found.sparkSession.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
