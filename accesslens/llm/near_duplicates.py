@@ -13,8 +13,9 @@ Large groups and frequent shingles don't lead to all pairs:
   share stay out of the lists unless they make up most of a document.
 - Each list compares its members with one leader, the member with the most common values. Members
   near the same leader that it did not connect are compared through their differences from it,
-  a few elements each; the others by their sketches. Both happen in blocks of bounded size, which
-  return only the pairs worth a look at the full sets.
+  a few elements each; the others by their sketches, and where many of them are alike, through a
+  second leader from their midst. All this happens in blocks of bounded size, which return only the
+  pairs worth a look at the full sets, and of links those that connect something new.
 
 Tables that grow with the documents are never broadcast, so the plan is the same at every size. A filter
 of bounded size drops most rows that a join would drop before they are shuffled.
@@ -43,6 +44,8 @@ SLACK = 0.25
 #: Members that share this much of their union with a leader are compared by their differences from it.
 NEAR = 0.5
 BLOCK_MEMBERS = 2000
+#: A member that resembles more others of its block than this leads them.
+ALIKE = 16
 #: Texts hashed at once; their shingles take about forty times as much memory.
 BLOCK_BYTES = 1 << 20
 _SETS = "set_id binary, n_shingles long, sketch array<long>"
@@ -139,8 +142,10 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataF
     led = stored(_compared(docs, led, nodes, width, percent, NEAR - SLACK), "led")
     groups = stored(connected_components(led.where("linked")), "groups")
     near = _near_the_same_leader(led, groups, percent)
-    far = _compared(docs, _across_components(lists, led, groups, nodes, percent), nodes, width, percent, percent / 100 - SLACK)
-    return led.where("linked").select("a", "b").union(near).union(far.where("linked").select("a", "b"))
+    # Members of a second leader meet only through it, so none of them is dropped for being far from it.
+    far = stored(_compared(docs, _across_components(lists, led, groups, nodes, percent), nodes, width, percent, NEAR - SLACK, 0.0), "far")
+    linked = led.where("linked").select("a", "b").union(far.where("linked").select("a", "b"))
+    return linked.union(near).union(_near_the_same_leader(far, groups, percent))
 
 
 def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
@@ -171,10 +176,10 @@ def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
     return stored(listed.select("x.value", "node", "n", "common"), "lists")
 
 
-def _compared(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int, least: float) -> DataFrame:
+def _compared(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int, least: float, near: float = NEAR) -> DataFrame:
     """Those ``pairs`` whose sketches share ``least`` of their union, with ``linked`` by their full sets.
 
-    For pairs that share half of their union, ``apart`` has the elements of just one of both.
+    For pairs that share ``near`` of their union, ``apart`` has the elements of just one of both.
     """
     side = lambda k, df: df.select(*(F.col(c).alias(k if c == "node" else f"{c}_{k}") for c in df.columns))
     ends = lambda df: df.select(F.col("a").alias("node")).union(df.select("b")).distinct()
@@ -192,7 +197,7 @@ def _compared(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
     union = F.col("n_a") + F.col("n_b") - F.col("common")
     apart = F.concat(F.array_except("hashes_a", "hashes_b"), F.array_except("hashes_b", "hashes_a"))
     linked = (100 * F.col("common") >= percent * union).alias("linked")
-    return pairs.select("a", "b", "n_a", "n_b", linked, F.when(F.col("common") >= NEAR * union, apart).alias("apart"))
+    return pairs.select("a", "b", "n_a", "n_b", linked, F.when(F.col("common") >= near * union, apart).alias("apart"))
 
 
 def _only(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -221,7 +226,10 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _across_components(lists: DataFrame, led: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a list in different components whose sketches overlap enough, but for those that are both near its leader."""
+    """Pairs of a list in different components whose sketches overlap enough, but for those that are both near its leader.
+
+    Where a node ``b`` has many such pairs, it leads: all nodes ``a`` that resemble it are paired with it, and not with each other.
+    """
     near = led.where("apart is not null").select(F.col("a").alias("node"), F.col("b").alias("leader"), F.lit(True).alias("near"))
     members = lists.where("node != leader").join(groups.hint("merge"), "node", "left").join(near.hint("merge"), ["node", "leader"], "left")
     members = members.select("value", "node", "n", F.coalesce("component", "node").alias("component"), F.coalesce("near", F.lit(False)).alias("near"))
@@ -243,12 +251,21 @@ def _across_components(lists: DataFrame, led: DataFrame, groups: DataFrame, node
         sketches[np.arange(RETAINED) < sizes[:, None]] = np.concatenate([x for x in table["sketch"].to_numpy()])
         found: list[np.ndarray] = []
         at = np.flatnonzero(~stray)
-        for i in np.flatnonzero(stray):
+        leader = np.full(len(n), -1)
+        strays = np.flatnonzero(stray)
+        for i in strays[np.argsort(node[strays])]:  # so that lists with the same members choose the same leaders
+            alike = lambda rows: rows[_overlap(sketches[i, : sizes[i]], sketches[rows], sizes[rows]) >= least]
             similar = 100 * np.minimum(n[at], n[i]) >= percent * np.maximum(n[at], n[i])
-            other = at[similar & (component[at] != component[i]) & (near[at] | (node[at] > node[i]))]
+            apart = (component[at] != component[i]) & ((leader[at] != leader[i]) | (leader[i] < 0))
+            other = at[similar & apart & (near[at] | (node[at] > node[i]))]
             if len(other):
-                other = other[_overlap(sketches[i, : sizes[i]], sketches[other], sizes[other]) >= least]
-                found.append(np.stack([np.minimum(node[i], node[other]), np.maximum(node[i], node[other])]))
+                other = alike(other)
+                if len(other) > ALIKE:
+                    led_now = alike(np.flatnonzero((leader < 0) & (node != node[i])))
+                    leader[led_now] = node[i]
+                    other = np.concatenate([other, led_now])
+                others = np.unique(node[other])
+                found.append(np.stack([others, np.full(len(others), node[i])]))
         pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
@@ -285,7 +302,7 @@ def _near_the_same_leader(led: DataFrame, groups: DataFrame, percent: int) -> Da
 
     def run(table: pa.Table) -> pa.Table:
         stray = table["stray"].to_numpy()
-        node, n, component = (table[c].to_numpy() for c in ("node", "n", "component"))
+        node, n, component = (table[c].to_numpy().copy() for c in ("node", "n", "component"))
         apart = [np.asarray(x, np.int64) for x in table["apart"].to_numpy()]
         sizes = np.array([len(x) for x in apart])
         at = np.flatnonzero(~stray)
@@ -300,8 +317,9 @@ def _near_the_same_leader(led: DataFrame, groups: DataFrame, percent: int) -> Da
             differ = sizes[i] + sizes[at] - 2 * np.bincount(hits, minlength=len(at))
             union = (n[i] + n[at] + differ) // 2
             links = (100 * (union - differ) >= percent * union) & (component[at] != component[i])
-            _, one_each = np.unique(component[at[links]], return_index=True)
+            joined, one_each = np.unique(component[at[links]], return_index=True)
             found += [(node[i], node[at[links][k]]) for k in one_each]
+            component[np.isin(component, joined)] = component[i]
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
     both = _in_blocks(near, F.col("loose"), "a").select(columns).withColumnRenamed("a", "node")

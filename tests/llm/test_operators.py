@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from accesslens.llm import language_model, page_language, quality_classifier, toxicity
 from accesslens.llm.bpe import Decoder, Encoder, decode_ids, encode_texts, read_tokenizer
 from accesslens.llm.decontaminate import is_contaminated, mark_contamination
-from accesslens.llm.near_duplicates import near_duplicates, one_of_each_group
+from accesslens.llm.near_duplicates import _across_components, near_duplicates, one_of_each_group
 from accesslens.llm.queries import word_tokenizer
 from accesslens.llm.repetition import apply_quality_rules
 from accesslens.llm.sharding import shard_documents
@@ -72,6 +72,19 @@ def test_shortened_copies_without_a_near_leader_are_linked(spark):
     assert [pair for pair in range(100) if found[pair * 20 + 1] != pair * 20] == []
 
 
+def test_members_that_are_alike_meet_through_few_pairs(spark):
+    """All 300 sketches share 52 of 64 values, and none is near the leader of their list."""
+    sketches = [(i, [v << 32 for v in (*range(1, 53), *range(100 + 12 * i, 112 + 12 * i))]) for i in range(300)]
+    nodes = spark.createDataFrame(sketches, "node long, sketch array<long>")
+    lists = nodes.select(F.lit(7).cast("long").alias("value"), "node", F.lit(64).cast("long").alias("n"), F.lit(999).cast("long").alias("leader"))
+    led = spark.createDataFrame([], "a long, b long, apart array<long>")
+    groups = spark.createDataFrame([], "node long, component long")
+    pairs = {(r.a, r.b) for r in _across_components(lists, led, groups, nodes, 80).collect()}
+    assert len(pairs) < 600
+    met = {i: {b for a, b in pairs if a == i} | {i} for i in range(300)}
+    assert all(met[i] & met[j] for i, j in itertools.combinations(range(300), 2))
+
+
 def test_one_row_of_each_group_stays(odd):
     kept = one_of_each_group(odd)
     assert kept.columns == odd.columns
