@@ -16,7 +16,7 @@ some MB, and each block gets the counts of just the words it holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +38,8 @@ COUNTS = np.unique([0, *(int(np.ceil(2 ** (k / 4))) for k in range(240))]).astyp
 PROBES, BITS_EACH = 4, 16
 #: Text for each piece of the filter, and the least number of pieces.
 PIECE, LEAST_PIECES = 4 << 20, 64
+#: Ranges in which the hashes of a block are sorted one after another.
+RANGES = 16
 #: How many observations the next shorter context counts for, in spellings and in words.
 SMOOTHING = 2.0
 PAIRS, TRIPLES = 100.0, 30.0
@@ -151,15 +153,32 @@ def _keys(hashes: np.ndarray) -> np.ndarray:
     return hashes >> _U(20)
 
 
+def _piece(keys: np.ndarray, pieces: int) -> np.ndarray:
+    """The piece of the filter for each key; they ascend with the keys."""
+    return ((keys >> _U(12)) * _U(pieces) >> _U(32)).astype(np.int32)
+
+
+def _in_ranges(keys: np.ndarray, pieces: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ascending ranges of keys, whole pieces each: where its keys are, the distinct ones, and which of these each is.
+
+    So only a small part of the keys is sorted at a time, which takes several times their memory.
+    """
+    ranges = (_piece(keys, pieces) * RANGES // pieces).astype(np.uint8)
+    for k in range(RANGES):
+        at = np.flatnonzero(ranges == k)
+        yield at, *np.unique(keys[at], return_inverse=True)
+
+
 def _to_pieces(block: int, hashes: np.ndarray, times: np.ndarray, pieces: int) -> pa.RecordBatch:
     """A row for each piece of the filter, with the block's distinct hashes there and their counts in training."""
-    keys, at = np.unique(_keys(hashes), return_inverse=True)
-    counts = np.bincount(at, times, len(keys)).astype(_U)
-    piece = ((keys >> _U(12)) * _U(pieces) >> _U(32)).astype(np.int64)
-    first = np.flatnonzero(np.diff(piece, prepend=-1))
-    parts = list(zip(first, [*first[1:], len(keys)]))
-    steps = [_packed(np.diff(keys[a:b], prepend=_U(0))) for a, b in parts]
-    columns = [pa.array(np.full(len(first), block)), pa.array(piece[first]), pa.array(steps, pa.binary()), pa.array([_packed(counts[a:b]) for a, b in parts], pa.binary())]
+    rows: list[tuple[int, bytes, bytes]] = []
+    for at, keys, own in _in_ranges(_keys(hashes), pieces):
+        counts = np.bincount(own, times[at], len(keys)).astype(_U)
+        piece = _piece(keys, pieces)
+        first = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
+        rows += [(piece[a], _packed(np.diff(keys[a:b], prepend=_U(0))), _packed(counts[a:b])) for a, b in zip(first, [*first[1:], len(keys)])]
+    piece, steps, counts = zip(*rows) if rows else ((), (), ())
+    columns = [pa.array([block] * len(rows), pa.int64()), pa.array(piece, pa.int64()), pa.array(steps, pa.binary()), pa.array(counts, pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["block", "piece", "steps", "counts"])
 
 
@@ -184,10 +203,18 @@ def _answers(sent: DataFrame) -> DataFrame:
     return sent.groupBy("piece").applyInArrow(answer, "block long, piece long, levels binary")
 
 
+def _levels_of(hashes: np.ndarray, pieces: list[int], levels: list[bytes]) -> np.ndarray:
+    """The places in ``COUNTS`` of all hashes of a block, from the answers of the pieces."""
+    answers, found, used = np.frombuffer(b"".join(x for _, x in sorted(zip(pieces, levels))), np.uint8), np.empty(len(hashes), np.uint8), 0
+    for at, keys, own in _in_ranges(_keys(hashes), LEAST_PIECES):
+        found[at] = answers[used : used + len(keys)][own]
+        used += len(keys)
+    return found
+
+
 def _counts(hashes: np.ndarray, pieces: list[int], levels: list[bytes]) -> np.ndarray:
     """The rounded counts of all hashes of a block, from the answers of the pieces."""
-    _, at = np.unique(_keys(hashes), return_inverse=True)
-    return COUNTS[np.frombuffer(b"".join(x for _, x in sorted(zip(pieces, levels))), np.uint8)][at]
+    return COUNTS[_levels_of(hashes, pieces, levels)]
 
 
 def spelling_scores(spellings: Spellings, counts: np.ndarray, symbols: float) -> np.ndarray:
@@ -239,17 +266,34 @@ class Tokens(NamedTuple):
         return moved
 
 
+def _found_in_blocks(batches: Iterator[pa.RecordBatch], find: Callable[[Texts], tuple]) -> Iterator[tuple[int, list]]:
+    """For each block what ``find`` returns for its texts, a few at a time; of a block with very long texts, in several goes."""
+    block, found, size = None, [], 0
+    for texts in text_blocks(batches, "text"):
+        which, offsets = texts.rows.column("block").to_numpy(), texts.offsets
+        edges = [0, *(np.flatnonzero(np.diff(which)) + 1).tolist(), len(which)]
+        for a, b in zip(edges, edges[1:]):
+            if found and (which[a] != block or size >= 2 * BLOCK):
+                yield block, found
+                found, size = [], 0
+            block = int(which[a])
+            found.append(find(Texts(texts.rows.slice(a, b - a), texts.data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])))
+            size += int(offsets[b] - offsets[a])
+    if found:
+        yield block, found
+
+
 def _followers(rows: DataFrame, pieces: int) -> DataFrame:
     """The pairs and triples of words of each block, for the pieces of the filter."""
 
+    def find(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        tokens = Tokens.of(find_words(texts.data, texts.offsets))
+        train = texts.rows.column("train").to_numpy(zero_copy_only=False)[tokens.text]
+        return np.concatenate([tokens.pairs, tokens.triples]), np.tile(train, 2)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", BLOCK):
-            tokens = Tokens.of(find_words(block.data, block.offsets))
-            which = block.rows.column("block").to_numpy()[tokens.text]
-            train = block.rows.column("train").to_numpy(zero_copy_only=False)[tokens.text]
-            for b in np.unique(which):
-                own = which == b
-                yield _to_pieces(b, np.concatenate([tokens.pairs[own], tokens.triples[own]]), np.tile(train[own], 2), pieces)
+        for block, found in _found_in_blocks(batches, find):
+            yield _to_pieces(block, *(np.concatenate(x) for x in zip(*found)), pieces)
 
     return rows.select("block", "train", "text").mapInArrow(run, _SENT)
 
@@ -264,16 +308,20 @@ def _placed(is_word: np.ndarray, of_words: np.ndarray, of_ends: float) -> np.nda
 def _block_words(docs: DataFrame) -> DataFrame:
     """``block``, ``hash``, ``word`` and its count ``n`` in training texts, for all words of a block's texts."""
 
+    def find(texts: Texts) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        words = find_words(texts.data, texts.offsets)
+        hashes, first, at = np.unique(words.hash, return_index=True, return_inverse=True)
+        n = np.bincount(at, texts.rows.column("train").to_numpy(zero_copy_only=False)[words.text], len(first))
+        data = texts.data.tobytes()
+        return hashes, pa.array([data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())], pa.binary()), n
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", BLOCK):
-            words = find_words(block.data, block.offsets)
-            which = block.rows.column("block").to_numpy()[words.text].astype(np.int64)
-            keys = mix(words.hash + which.astype(_U) * _ODD)
-            _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-            n = np.bincount(at, block.rows.column("train").to_numpy(zero_copy_only=False)[words.text], len(first)).astype(np.int64)
-            data = block.data.tobytes()
-            text = [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(which[first]), pa.array(words.hash[first].view(np.int64)), pa.array(text, pa.binary()), pa.array(n)], ["block", "hash", "word", "n"])
+        for block, found in _found_in_blocks(batches, find):
+            hashes, words, n = zip(*found)
+            distinct, first, at = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            n = np.bincount(at, np.concatenate(n), len(first)).astype(np.int64)
+            columns = [pa.array(np.full(len(first), block)), pa.array(distinct.view(np.int64)), pa.concat_arrays(words).take(pa.array(first)), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "hash", "word", "n"])
 
     return docs.select("block", "train", "text").mapInArrow(run, "block long, hash long, word binary, n long")
 
@@ -351,13 +399,20 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
         counts_of = facts.filter(pc.is_null(facts["levels"]))
         known, order = counts_of["hash"].to_numpy().view(_U), np.argsort(counts_of["hash"].to_numpy().view(_U))
         known, times, spelled_as = (x[order] for x in (known, counts_of["n"].to_numpy(), counts_of["spelling"].to_numpy()))
-        blocks = [(b, find_words(b.data, b.offsets)) for b in text_blocks(texts_of.combine_chunks().to_batches(), "text", 8 << 20)]
-        if not blocks:
+        none = np.zeros(0, _U)
+        parts, hashes = [], []
+        for part in text_blocks(texts_of.combine_chunks().to_batches(), "text"):
+            words = find_words(part.data, part.offsets)
+            run = Tokens.of(words)
+            hashes += [run.pairs, run.triples]
+            # Of all parts only what the scores need is kept.
+            parts.append((part, words._replace(start=none, end=none), run._replace(pairs=none, triples=none)))
+        if not parts:
             return schema.empty_table()
-        runs = [Tokens.of(w) for _, w in blocks]
-        counts = _counts(np.concatenate([x for r in runs for x in (r.pairs, r.triples)]), answers["hash"].to_pylist(), answers["levels"].to_pylist())
-        parts = np.split(counts, np.cumsum([2 * len(r.text) for r in runs])[:-1])
-        return pa.Table.from_batches([_score_block(b, w, r, *np.split(c, 2), known, times, spelled_as) for (b, w), r, c in zip(blocks, runs, parts)])
+        levels = _levels_of(np.concatenate(hashes), answers["hash"].to_pylist(), answers["levels"].to_pylist())
+        hashes.clear()
+        levels = np.split(levels, np.cumsum([2 * len(r.text) for _, _, r in parts])[:-1])
+        return pa.Table.from_batches([_score_block(*part, *np.split(COUNTS[x], 2), known, times, spelled_as) for part, x in zip(parts, levels)])
 
     def _score_block(
         block: Texts, words: Words, run: Tokens, pairs: np.ndarray, triples: np.ndarray, known: np.ndarray, times: np.ndarray, spelled_as: np.ndarray

@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -194,6 +195,15 @@ def test_count_filter_grows_with_its_entries(spark):
     assert (counts[:300_000] >= count).all() and (counts[300_000:] > 0).mean() < 0.01
 
 
+def test_hashes_of_a_block_are_sorted_in_little_memory():
+    hashes = np.random.default_rng(0).integers(0, 1 << 64, 1_000_000, np.uint64)
+    tracemalloc.start()
+    language_model._to_pieces(0, hashes, np.ones(len(hashes), bool), 64)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4 * hashes.nbytes
+
+
 def labelled(spark, texts):
     return docs(spark, [(i, t) for i, (t, _) in enumerate(texts)]), spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, y int")
 
