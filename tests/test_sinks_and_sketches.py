@@ -56,6 +56,25 @@ def test_text_log_source(spark, tmp_path):
     assert got == [f"/p{i}" for i in range(50)]
 
 
+def test_text_lines_are_numbered_without_moving_them(spark, tmp_path):
+    from accesslens.session import with_settings
+    from accesslens.sources.access_log import read_text_log
+
+    # Made-up lines of several lengths; an empty file, blank lines and every kind of line end.
+    files = {"c.log": [f"c{i}" * (i % 9) for i in range(400)], "a.log": [], "b.log": ["", "x", "", "\u00e9"]}
+    for (name, lines), end in zip(files.items(), ("\n", "\n", "\r\n")):
+        (tmp_path / name).write_bytes("".join(line + end for line in lines).encode())
+    parts = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    found = read_text_log(parts, [str(tmp_path / name) for name in files])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 2 and "value" not in "".join(x for x in plan.splitlines() if "Exchange" in x or "Sort" in x)
+    want = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    rows = found.orderBy("line_id").collect()
+    assert found.rdd.getNumPartitions() > 3
+    assert [r.line_id for r in rows] == list(range(1, len(want) + 1))
+    assert [(r.file_name.rsplit("/", 1)[1], r.line_no, bytes(r.value).decode()) for r in rows] == want
+
+
 def test_stored_rows_are_read_in_small_parts(spark):
     # Made-up rows that don't compress, written by one task: 13 MB in one file.
     rows = spark.range(200_000).select(F.sha2(F.col("id").cast("string"), 256).alias("x")).coalesce(1)
