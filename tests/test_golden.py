@@ -78,6 +78,17 @@ def test_text_logs_are_read_in_the_order_given(spark, tmp_path):
         run_reports(spark, [str(paths[0]), str(tmp_path / "missing.log")], str(tmp_path / "out2"))
 
 
+def test_blocked_requests_are_found_once(spark, tmp_path, monkeypatch):
+    """The sorted writer runs its input twice, so it must not be given the search among all events."""
+    given = []
+    monkeypatch.setattr("accesslens.plans.reports.write_access_log", lambda rows, path: given.append(rows))
+    source = str(tmp_path / "access_log.parquet")
+    lines_frame(spark, SAMPLE).write.parquet(source)
+    run_reports(spark, source, str(tmp_path / "out"), ["blocked"])
+    assert "Join" not in given[0]._jdf.queryExecution().executedPlan().toString()
+    assert [r.line for r in given[0].orderBy("line_id").collect()] == EXPECTED["blocked"]
+
+
 def test_written_lines_and_totals_survive_odd_requests(spark, tmp_path):
     """A carriage return inside a blocked request, and byte counts whose sum no bigint holds."""
     source, out = str(tmp_path / "access_log.parquet"), str(tmp_path / "out")
