cache_savings: move the requests between tasks less often

Symptom: The query shuffled about ten times as much as its input holds.
Evidence: On 2.9 million log lines (72 MB), it wrote 746 MB of shuffle. The requests were joined with their sizes twice, moved twice to find the request before in the same or an earlier minute, and once more to add the totals of other blocks to them.
Fix: Totals of a minute come from the sizes alone. Only the first request of a resource in a minute looks into earlier minutes. The totals of other blocks come to the task that has the requests. No table is newly broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1435 -> 1198 s, shuffle 6.81 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.12 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 336 -> 403 MB; at 6 GB of input CPU 6947 -> 4950 s, shuffle 36.32 -> 24.93 GB, spill 0.91 -> 0.00 GB, read 13.44 -> 12.65 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1398 -> 1114 s, shuffle 6.81 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.12 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -23,22 +23,24 @@ def _with_last_request(requests: DataFrame, limit: int) -> DataFrame:
     """
     by_resource, in_minute = Window.partitionBy("resource"), Window.partitionBy("minute").orderBy("sec", "line_id")
     wide = F.col("size").cast("decimal(19,0)")
-    size = F.greatest(F.least(F.max("size").over(by_resource), F.lit(limit)), F.lit(0)).cast("bigint")
-    sizes = requests.groupBy("resource", "minute").agg(F.max("bytes").alias("size")).withColumn("size", size)
-    sized = requests.join(sizes, ["resource", "minute"])
+    size = F.greatest(F.least(F.max("most").over(by_resource), F.lit(limit)), F.lit(0)).cast("bigint")
+    sizes = requests.groupBy("resource", "minute").agg(F.max("bytes").alias("most"), F.count("*").alias("n"))
+    sizes = stored(sizes.select("resource", "minute", "n", size.alias("size")), "cache-sizes")
     earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = sized.groupBy("minute").agg(F.count("*").alias("n"), F.sum(wide).alias("total"))
+    minutes = sizes.groupBy("minute").agg(F.sum("n").alias("n"), F.sum(wide * F.col("n")).alias("total"))
     minutes = minutes.select("minute", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("n", "total")))
+    sized = requests.join(sizes.drop("n"), ["resource", "minute"])
     so_far = F.sum(wide).over(in_minute.rowsBetween(Window.unboundedPreceding, 0))
     numbered = sized.withColumns({"_n": F.row_number().over(in_minute), "_so_far": so_far}).join(minutes, "minute")
     at = F.struct((F.col("_n") + F.col("n")).alias("place"), (F.col("_so_far") + F.col("total")).cast("decimal(38,0)").alias("sizes"))
     placed = stored(numbered.select("resource", "minute", "bytes", "size", at.alias("at")), "cache-order")
-    # The request before is in the same minute, or the last of an earlier one.
-    lasts = placed.groupBy("resource", "minute").agg(F.max("at").alias("_at"))
-    lasts = lasts.select("resource", "minute", F.lag("_at").over(by_resource.orderBy("minute")).alias("_earlier"))
-    before = F.lag("at").over(Window.partitionBy("resource", "minute").orderBy("at"))
-    joined = placed.withColumn("_before", before).join(lasts, ["resource", "minute"])
-    return joined.select("bytes", "size", "at", F.coalesce("_before", "_earlier").alias("last"))
+    # The request before is in the same minute, or the latest of an earlier one. Only the first of a minute needs the latter.
+    in_both = Window.partitionBy("resource", "minute").orderBy("at")
+    latest = F.last("at").over(in_both.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    placed = placed.withColumns({"last": F.lag("at").over(in_both), "_latest": latest})
+    first = placed.where("last is null").withColumn("last", F.lag("_latest").over(by_resource.orderBy("minute")))
+    columns = ["bytes", "size", "at", "last"]
+    return placed.where("last is not null").select(columns).union(first.select(columns))
 
 
 def cache_savings(events: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
@@ -55,7 +57,8 @@ def cache_savings(events: DataFrame, capacities: Sequence[int] = CAPACITIES) ->
     n = requests.count()
     again = _with_last_request(requests, max(capacities) + 1).where("last is not null")  # what exceeds every capacity never fits
     since = (F.col("at.sizes") - F.col("last.sizes")).alias("since")
-    counted = overtaking_sums(again.select(F.col("at.place").alias("x"), F.col("last.place").alias("y"), F.col("size").alias("weight"), "bytes", since), n)
+    again = stored(again.select(F.col("at.place").alias("x"), F.col("last.place").alias("y"), F.col("size").alias("weight"), "bytes", since), "cache-again")
+    counted = overtaking_sums(again, n)
     needed, zero = F.col("since") - F.col("overtaking"), F.lit(0).cast("decimal(38,0)")
     rows = [
         F.struct(

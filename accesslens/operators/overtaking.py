@@ -57,15 +57,22 @@ def overtaking_sums(rows: DataFrame, n: int, out: str = "overtaking") -> DataFra
     blocks = n // size + 1
     placed = rows.withColumns({"_bx": F.floor(F.col("x") / size), "_by": F.floor(F.col("y") / size)})
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema)
-    # Same block of x; then an earlier block of x and the same block of y.
-    same_x = placed.groupBy("_bx").applyInArrow(_within("x", "y", "_same_x"), f"{schema}, _same_x bigint")
-    same_y = same_x.groupBy("_by").applyInArrow(_within("_bx", "y", "_same_y"), f"{schema}, _same_x bigint, _same_y bigint")
     totals = placed.groupBy("_bx", "_by").agg(F.sum(F.col("weight").cast("decimal(19,0)")).alias("_total"))
     all_blocks = F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))
     grid = rows.sparkSession.range(blocks).select(F.col("id").alias("_bx"), F.explode(all_blocks).alias("_by"))
     earlier = Window.partitionBy("_by").orderBy("_bx").rowsBetween(Window.unboundedPreceding, -1)
     greater = Window.partitionBy("_bx").orderBy(F.desc("_by")).rowsBetween(Window.unboundedPreceding, -1)
     apart = grid.join(totals, ["_bx", "_by"], "left").withColumn("_earlier", F.sum("_total").over(earlier))
-    apart = apart.select("_bx", "_by", F.sum("_earlier").over(greater).alias("_apart"))
-    summed = F.col("_same_x") + F.col("_same_y") + F.coalesce("_apart", F.lit(0))
-    return same_y.join(apart, ["_bx", "_by"]).withColumn(out, summed.cast("decimal(38,0)")).select(*rows.columns, out)
+    apart = apart.select("_bx", "_by", F.coalesce(F.sum("_earlier").over(greater), F.lit(0)).cast("decimal(38,0)").alias("_apart"))
+    # Same block of x; then an earlier block of x and the same block of y, whose task also gets the totals of the other blocks.
+    same_x = placed.groupBy("_bx").applyInArrow(_within("x", "y", "_same_x"), f"{schema}, _same_x bigint")
+    in_y = _within("_bx", "y", "_same_y")
+
+    def add_apart(block: pa.Table, others: pa.Table) -> pa.Table:
+        others = others.sort_by("_bx")  # has every block of x
+        return in_y(block).append_column("_apart", others["_apart"].take(block["_bx"]))
+
+    both = same_x.groupBy("_by").cogroup(apart.groupBy("_by"))
+    summed = both.applyInArrow(add_apart, f"{schema}, _same_x bigint, _same_y bigint, _apart decimal(38,0)")
+    total = (F.col("_same_x") + F.col("_same_y") + F.col("_apart")).cast("decimal(38,0)")
+    return summed.withColumn(out, total).select(*rows.columns, out)

@@ -1,11 +1,15 @@
 """Sums over overtaking rows, and the reports built on them, against brute force."""
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from accesslens.operators import overtaking
+from accesslens.operators import caching, overtaking
 from accesslens.operators.caching import cache_savings
 from accesslens.operators.parse import parse_access_log
+from accesslens.session import with_settings
 
 from .conftest import event_line, lines_frame
 
@@ -55,3 +59,36 @@ def test_cache_savings_equal_a_cache(spark):
     assert got == {c: (500, *lru_hits(requests, c)) for c in (100, 1000, 5000)}
     empty = cache_savings(events.where("false"), (10,)).collect()
     assert [tuple(map(int, r)) for r in empty] == [(10, 0, 0, 0)]
+
+
+def test_rows_are_shuffled_once_for_each_order(spark):
+    """By blocks of x and of y; the totals of all other blocks come to the rows and not the other way round."""
+    joined = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = joined.range(1, 100).selectExpr("id AS x", "100 - id AS y", "id AS weight", "id AS carried")
+    plan = overtaking.overtaking_sums(rows, 100)._jdf.queryExecution()
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    nodes = [node for node in plan.explainString(mode).split("\n\n") if ") Exchange" in node.split("\n")[0]]
+    assert sum("carried#" in node for node in nodes) == 2
+
+
+def test_requests_are_joined_once_with_their_sizes(spark, monkeypatch):
+    """Another join adds the totals of all minutes before, which come from the sizes alone."""
+    plans = {}
+
+    def keep(df, name, stored=caching.stored):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(caching, "stored", keep)
+    events = parse_access_log(lines_frame(spark, [event_line("h", i, path=f"/{i % 7}") for i in range(40)]))
+    assert cache_savings(events, (100,)).first().requests == 40
+    assert len(re.findall(r"(?:HashJoin|MergeJoin)\b", plans["cache-order"])) == 2
+
+
+def test_equal_places_and_unknown_ids_of_requests(spark):
+    # Made-up lines that all come twice, some without a line_id.
+    lines = lines_frame(spark, [event_line("h", 61 * i, path=f"/{i % 3}") for i in range(30)])
+    events = parse_access_log(lines.union(lines).withColumn("line_id", F.when(F.col("line_id") % 5 > 0, F.col("line_id"))))
+    requests = [(f"/{i // 2 % 3}", 100) for i in range(60)]
+    got = [(r.requests, r.hits, int(r.saved_bytes)) for r in cache_savings(events, (100, 300)).collect()]
+    assert got == [(60, *lru_hits(requests, c)) for c in (100, 300)]
