@@ -134,11 +134,9 @@ def _groups(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataF
 
 def _links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between nodes; they connect all nodes that similar pairs connect."""
-    lists = _inverted_lists(nodes, percent)
-    leaders = lists.groupBy("value").agg(F.max(F.struct("common", "node", "n")).alias("x"))
-    lists = lists.join(leaders.select("value", F.col("x.node").alias("leader"), F.col("x.n").alias("n_leader")).hint("merge"), "value")
+    lists = stored(_with_leaders(_inverted_lists(nodes, percent)), "led-lists")
     similar = 100 * F.least("n", "n_leader") >= percent * F.greatest("n", "n_leader")
-    led = lists.where("node != leader").where(similar).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    led = lists.where(similar).select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     led = stored(_compared(docs, led, nodes, width, percent, NEAR - SLACK), "led")
     groups = stored(connected_components(led.where("linked")), "groups")
     near = _near_the_same_leader(led, groups, percent)
@@ -148,6 +146,18 @@ def _links(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataF
     return linked.union(near).union(_near_the_same_leader(far, groups, percent))
 
 
+def _with_leaders(lists: DataFrame) -> DataFrame:
+    """``lists`` with the ``leader`` of each value and its size ``n_leader``, the leader's own rows left out.
+
+    Similar nodes share many values, whose lists often have the same members and thus lead to the same pairs. One of them stays.
+    """
+    members = [F.bit_xor(F.xxhash64(F.lit(k), "node")).alias(f"members_{k}") for k in (1, 2)]
+    leaders = lists.groupBy("value").agg(F.max(F.struct("common", "node", "n")).alias("x"), F.count("*").alias("members"), *members)
+    leaders = leaders.where("members > 1").select("value", F.col("x.node").alias("leader"), F.col("x.n").alias("n_leader"), "members_1", "members_2")
+    leaders = leaders.groupBy("leader", "n_leader", "members_1", "members_2").agg(F.min("value").alias("value"))
+    return lists.join(leaders.select("value", "leader", "n_leader").hint("merge"), "value").where("node != leader")
+
+
 def _inverted_lists(nodes: DataFrame, percent: int) -> DataFrame:
     """``value``, ``node``, its size ``n`` and how ``common`` its values are, for lists of two or more."""
     counts = nodes.select(F.explode("sketch").alias("value")).groupBy("value").agg(F.count("*").alias("nodes"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.llm import language_model, page_language, quality_classifier, toxicity
+from accesslens.llm import near_duplicates as near
 from accesslens.llm.bpe import Decoder, Encoder, decode_ids, encode_texts, read_tokenizer
 from accesslens.llm.decontaminate import is_contaminated, mark_contamination
 from accesslens.llm.near_duplicates import _across_components, near_duplicates, one_of_each_group
@@ -86,6 +87,19 @@ def test_members_that_are_alike_meet_through_few_pairs(spark):
     assert all(met[i] & met[j] for i, j in itertools.combinations(range(300), 2))
 
 
+def test_lists_with_the_same_members_are_compared_once(spark, monkeypatch):
+    """Copies that differ in one word share dozens of values, all in lists with the same members."""
+    given = []
+    monkeypatch.setattr(near, "_across_components", lambda lists, *rest: given.append(lists) or _across_components(lists, *rest))
+    texts = [(10 * k + i, " ".join([*words(k, 150), f"own{i}"])) for k in range(12) for i in range(1 + k % 4)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs(spark, texts), width=2).collect()}
+    assert found == {i: i // 10 * 10 for i, _ in texts}
+    members = {}
+    for r in given[0].collect():
+        members.setdefault(r.value, {r.leader}).add(r.node)
+    assert len(members) >= 9 and len({frozenset(m) for m in members.values()}) == len(members)
+
+
 def test_one_row_of_each_group_stays(odd):
     kept = one_of_each_group(odd)
     assert kept.columns == odd.columns
