@@ -194,7 +194,7 @@ def _compared(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
     side = lambda k, df: df.select(*(F.col(c).alias(k if c == "node" else f"{c}_{k}") for c in df.columns))
     ends = lambda df: df.select(F.col("a").alias("node")).union(df.select("b")).distinct()
     pairs = stored(pairs, "pairs")
-    brief = stored(_only(nodes.select("node", F.col("n_shingles").alias("n"), "sketch", "set_id"), ends(pairs)), "compared")
+    brief = stored(_likely(nodes.select("node", F.col("n_shingles").alias("n"), "sketch", "set_id"), ends(pairs)), "compared")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
     shared = F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))
     slim = brief.drop("set_id").hint("merge")
@@ -210,8 +210,8 @@ def _compared(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, p
     return pairs.select("a", "b", "n_a", "n_b", linked, F.when(F.col("common") >= near * union, apart).alias("apart"))
 
 
-def _only(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``nodes`` whose ``node`` is among the ``wanted``."""
+def _likely(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``nodes`` whose ``node`` is among the ``wanted``, and some others, which a later join by ``node`` drops."""
     key = F.xxhash64("node").alias("key")
     known = nodes.sparkSession.sparkContext.broadcast(membership(wanted.select(key)))
 
@@ -219,7 +219,7 @@ def _only(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(known.value.has(batch.column("key").to_numpy().view(np.uint64)))).drop_columns(["key"])
 
-    return nodes.select("*", key).mapInArrow(run, nodes.schema).join(wanted.hint("merge"), "node", "left_semi")
+    return nodes.select("*", key).mapInArrow(run, nodes.schema)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -243,13 +243,14 @@ def _across_components(lists: DataFrame, led: DataFrame, groups: DataFrame, node
     near = led.where("apart is not null").select(F.col("a").alias("node"), F.col("b").alias("leader"), F.lit(True).alias("near"))
     members = lists.where("node != leader").join(groups.hint("merge"), "node", "left").join(near.hint("merge"), ["node", "leader"], "left")
     members = members.select("value", "node", "n", F.coalesce("component", "node").alias("component"), F.coalesce("near", F.lit(False)).alias("near"))
+    members = stored(members, "placed-members")
     mixed = members.groupBy("value").agg(
         F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members"), F.count_if(~F.col("near")).alias("strays")
     )
     members = stored(members.join(mixed.where("x != y and strays > 0").select("value", "members", "strays").hint("merge"), "value"), "members")
     # The upper half of each value keeps their order and is enough for an estimate.
     brief = nodes.select("node", F.transform("sketch", lambda x: F.shiftright(x, 32).cast("int")).alias("sketch"))
-    members = members.join(_only(brief, members.select("node").distinct()).hint("merge"), "node")
+    members = members.join(_likely(brief, members.select("node").distinct()).hint("merge"), "node")
     columns = ["value", "i", "j", "stray", "node", "n", "component", "near", "sketch"]
     least = percent / 100 - SLACK
 
